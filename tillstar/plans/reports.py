@@ -201,22 +201,27 @@ def product_half_year_comparison(star: Star, year: int = 2019) -> DataFrame:
     return _period_sums(rows, F.col("month") <= 6, F.col("month") >= 7)
 
 
-def sale_outliers(star: Star, factor=2) -> DataFrame:
-    """Every sale labelled ``Outlier`` when it is strictly above ``factor``
-    times the mean sale of its product id on its day, else ``Normal``.
+def label_sale_outliers(fact: DataFrame, factor=2) -> DataFrame:
+    """Label fact rows against the mean sale of their product id and day.
 
     The per-(product, day) sums and counts are aggregated (partially, before
     the shuffle) and joined back, so no product-day group is ever gathered
-    into one task.
+    into one task. Extra fact columns are kept.
     """
-    stats = star.fact.groupBy("product_id", "date_id").agg(
+    stats = fact.groupBy("product_id", "date_id").agg(
         F.sum("total_sale").alias("_sum"), F.count("total_sale").alias("_n"))
-    rows = star.fact.join(stats, ["product_id", "date_id"])
+    rows = fact.join(stats, ["product_id", "date_id"])
     outlier = exceeds_mean(F.col("total_sale"), F.col("_sum"), F.col("_n"), factor)
-    return rows.select(
-        "product_id", "order_id", "total_sale",
-        mean_as_double(F.col("_sum"), F.col("_n")).alias("avg_sales"),
-        F.when(outlier, "Outlier").otherwise("Normal").alias("sale_status"))
+    return (rows.withColumn("avg_sales", mean_as_double(F.col("_sum"), F.col("_n")))
+            .withColumn("sale_status", F.when(outlier, "Outlier").otherwise("Normal"))
+            .drop("_sum", "_n"))
+
+
+def sale_outliers(star: Star, factor=2) -> DataFrame:
+    """Every sale labelled ``Outlier`` when it is strictly above ``factor``
+    times the mean sale of its product id on its day, else ``Normal``."""
+    return label_sale_outliers(star.fact, factor).select(
+        "product_id", "order_id", "total_sale", "avg_sales", "sale_status")
 
 
 def product_daily_spikes(star: Star, factor=2) -> DataFrame:
