@@ -14,8 +14,8 @@ from tillstar.schemas import MONEY
 
 # Characters U+0000 to U+0020, as a Java regular-expression class.
 BLANK_CLASS = "[\\x00-\\x20]"
-_OUTER_BLANKS = f"^{BLANK_CLASS}+|{BLANK_CLASS}+$"
-_ALL_BLANK = f"^{BLANK_CLASS}*$"
+_OUTER_BLANKS = f"^{BLANK_CLASS}+|{BLANK_CLASS}+\\z"
+_ALL_BLANK = f"^{BLANK_CLASS}*\\z"
 
 
 def strip_blanks(col: Column) -> Column:
