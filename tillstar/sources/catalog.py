@@ -32,7 +32,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """True when the table is registered or its files exist."""
-        if self.spark.catalog.tableExists(table, self.database):
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             return True
         try:
             self.spark.read.format("parquet").load(self.path(table)).schema
@@ -41,11 +41,11 @@ class Warehouse:
         return True
 
     def _partitioned(self, table: str) -> bool:
-        cols = self.spark.catalog.listColumns(table, self.database)
+        cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
         return any(c.isPartition for c in cols)
 
     def _register(self, table: str) -> None:
-        if not self.spark.catalog.tableExists(table, self.database):
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} "
                            f"USING parquet LOCATION '{self.path(table)}'")
         if self._partitioned(table):
