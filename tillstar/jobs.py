@@ -10,6 +10,7 @@ return their result as read back from what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,10 @@ from tillstar.operators import (baskets, checks, cleanse, components, enrich, pa
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.plans import reports, warehouse
 from tillstar.schemas import PRODUCTS
-from tillstar.session import scratch_path
+from tillstar.session import local_path, scratch_path
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import read_master_csv, write_master_csv
-from tillstar.sources.tables import Sources
+from tillstar.sources.tables import INPUT_COLUMNS, Sources
 
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
 DEFAULT_AS_OF = dt.datetime(2020, 1, 1)
@@ -48,6 +49,42 @@ def star_of(src: Sources) -> star.Star:
     return star.build_star(enriched_sales(src))
 
 
+_BUILT_STARS: dict[tuple, Warehouse] = {}
+
+
+def _input_stamp(data_dir: str):
+    """Modification times of a local folder's input tables; None elsewhere."""
+    if "://" in data_dir and not data_dir.startswith("file:"):
+        return None
+    folder = local_path(data_dir)
+    if not os.path.isdir(folder):
+        return None
+    return tuple(os.stat(p).st_mtime_ns if os.path.exists(p) else None
+                 for p in (os.path.join(folder, f"{name}.parquet")
+                           for name in sorted(INPUT_COLUMNS)))
+
+
+def built_star(spark: SparkSession, data_dir: str) -> star.Star:
+    """The stored star of a non-strict rebuild over ``data_dir``.
+
+    Reports read the written star tables, as they do in a warehouse: each
+    dimension is then a small file set whose size Catalyst knows, so it is
+    broadcast by size instead of shuffling the fact. The star is built once
+    per session and local input folder (rebuilt when an input file changes);
+    other folders are rebuilt on every call.
+    """
+    stamp = _input_stamp(data_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(local_path(data_dir)), stamp)
+    wh = _BUILT_STARS.get(key) if stamp is not None else None
+    if wh is None or not wh.exists("fact_sales"):
+        wh = new_warehouse(spark, "reports")
+        warehouse.append_enriched(wh, enriched_sales(Sources(spark, data_dir)), "txn_feed")
+        warehouse.rebuild_warehouse(wh, strict=False)
+        if stamp is not None:
+            _BUILT_STARS[key] = wh
+    return warehouse.star_from_tables(wh)
+
+
 # ---------------------------------------------------------------- cleaning and staging
 
 
@@ -220,7 +257,7 @@ def check_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_job(report, **params):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(star_of(Sources(spark, data_dir)), **params)
+        return report(built_star(spark, data_dir), **params)
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = report.__doc__
     return job
@@ -258,31 +295,31 @@ def store_quarterly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.product_pair_counts(star_of(Sources(spark, data_dir)).fact)
+    return baskets.product_pair_counts(built_star(spark, data_dir).fact)
 
 
 def basket_association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.basket_association_rules(star_of(Sources(spark, data_dir)).fact)
+    return baskets.basket_association_rules(built_star(spark, data_dir).fact)
 
 
 def frequent_basket_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.frequent_basket_itemsets(star_of(Sources(spark, data_dir)).fact)
+    return baskets.frequent_basket_itemsets(built_star(spark, data_dir).fact)
 
 
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_top_products(star_of(Sources(spark, data_dir)).fact)
+    return sketches.approx_top_products(built_star(spark, data_dir).fact)
 
 
 def approx_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = star_of(Sources(spark, data_dir))
+    s = built_star(spark, data_dir)
     return sketches.approx_distinct_customers(s.fact, s.dim_date)
 
 
 def sale_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.sale_amount_quantiles(star_of(Sources(spark, data_dir)).fact)
+    return sketches.sale_amount_quantiles(built_star(spark, data_dir).fact)
 
 
 def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = star_of(Sources(spark, data_dir))
+    s = built_star(spark, data_dir)
     return product_demand_forecast(s.fact, s.dim_date)
 

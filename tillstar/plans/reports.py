@@ -9,7 +9,9 @@ those titles ask for.
 
 Grouping is by name where a report groups by name, so products sharing a
 name merge. Joins to dimensions are inner joins: a NULL store id drops out of
-store reports but still counts in product reports.
+store reports but still counts in product reports. Reports keyed by store or
+supplier id show the smallest non-NULL name of that id, in case a dimension
+carries two names for one id.
 """
 
 from __future__ import annotations
@@ -60,7 +62,8 @@ def store_quarterly_growth(star: Star, year: int = 2019) -> DataFrame:
     has rows and the percentage growth (0 for a store's first quarter)."""
     days = star.dim_date.filter(F.col("year") == year).select("date_id", "quarter")
     rows = star.fact.join(days, "date_id").join(star.dim_store, "store_id")
-    totals = rows.groupBy("store_id", "store_name", "quarter").agg(
+    totals = rows.groupBy("store_id", "quarter").agg(
+        F.min("store_name").alias("store_name"),
         money_sum(F.col("total_sale")).alias("total_revenue"))
     prev = F.lag("total_revenue").over(Window.partitionBy("store_id").orderBy("quarter"))
     return (totals.withColumn("previous_quarter_revenue", prev.cast(MONEY_SUM))
@@ -104,7 +107,8 @@ def _store_supplier_period_totals(star: Star, period: list[str]) -> DataFrame:
     rows = (star.fact.join(star.dim_store, "store_id")
             .join(star.dim_supplier, "supplier_id")
             .join(star.dim_date.select("date_id", *period), "date_id"))
-    return rows.groupBy("store_id", "store_name", "supplier_id", "supplier_name", *period).agg(
+    return rows.groupBy("store_id", "supplier_id", *period).agg(
+        F.min("store_name").alias("store_name"), F.min("supplier_name").alias("supplier_name"),
         money_sum(F.col("total_sale")).alias("total_sales"))
 
 

@@ -10,6 +10,7 @@ replay after success is recognised and skipped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,23 @@ class WarehouseCheckError(RuntimeError):
         self.counts = counts
 
 
+def write_tables(wh: Warehouse, tables: dict[str, tuple[DataFrame, dict]],
+                 parallelism: int = 8) -> None:
+    """Write independent tables concurrently.
+
+    Each write is its own Spark job; submitting them from several threads lets
+    the scheduler run them side by side on the same executors instead of one
+    after another. Any failure is raised after all writes have finished.
+    """
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+        futures = [pool.submit(wh.write, df, name, **options)
+                   for name, (df, options) in tables.items()]
+        for future in futures:
+            future.result()
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -157,11 +175,14 @@ def ingest_feed(wh: Warehouse, lines: DataFrame, customers: DataFrame,
         return staged_enriched(wh).limit(0)
     enriched, rejects = enrich_feed_lines(lines, customers, products)
     tag = F.lit(load_id).alias(LOAD_ID)
-    wh.write(rejects.select("*", tag), "feed_rejects", partition_by=[LOAD_ID],
-             replace_partitions=True)
-    wh.write(feed_reconciliation(lines, customers, products).select("*", tag),
-             "feed_reconciliation", partition_by=[LOAD_ID], replace_partitions=True)
-    append_enriched(wh, enriched, load_id)
+    per_load = {"partition_by": [LOAD_ID], "replace_partitions": True}
+    write_tables(wh, {
+        "feed_rejects": (rejects.select("*", tag), per_load),
+        "feed_reconciliation": (feed_reconciliation(lines, customers, products).select("*", tag),
+                                per_load),
+        ENRICHED_TABLE: (enriched.select(*ENRICHED_COLUMNS).withColumn(LOAD_ID, F.lit(load_id)),
+                         dict(per_load, mode="overwrite")),
+    })
     wh.write(new_files.select("file_name", tag), ledger, mode="append")
     return wh.table(ENRICHED_TABLE).filter(F.col(LOAD_ID) == load_id).select(*ENRICHED_COLUMNS)
 
@@ -197,17 +218,20 @@ def rebuild_warehouse(wh: Warehouse, enriched: DataFrame | None = None, strict:
     star = build_star(enriched)
     checks = run_checks(enriched, star)
     if strict:
-        counts = {name: df.limit(1).count() for name, df in checks.items()}
+        with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+            found = {name: pool.submit(lambda df: df.limit(1).count(), df)
+                     for name, df in checks.items()}
+            counts = {name: future.result() for name, future in found.items()}
         if any(counts.values()):
             raise WarehouseCheckError(counts)
-    for name, df in checks.items():
-        wh.write(df, name)
+    outputs = {name: (df, {}) for name, df in checks.items()}
     for name, df in star.tables().items():
         if name == "fact_sales":
             parts = [LOAD_ID] + (["date_id"] if partition_fact_by_date else [])
-            wh.write(df.withColumn(LOAD_ID, F.lit("rebuild")), name, partition_by=parts)
+            outputs[name] = (df.withColumn(LOAD_ID, F.lit("rebuild")), {"partition_by": parts})
         else:
-            wh.write(df, name)
+            outputs[name] = (df, {})
+    write_tables(wh, outputs)
     return wh.table("fact_sales").select(*FACT_COLUMNS)
 
 

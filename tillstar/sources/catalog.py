@@ -52,9 +52,14 @@ class Warehouse:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
-    def table(self, table: str) -> DataFrame:
-        """Read a table (registering its files first if needed)."""
-        self._register(table)
+    def table(self, table: str, refresh: bool = False) -> DataFrame:
+        """Read a table, registering its files first if the catalog lacks it.
+
+        Writes through :meth:`write` refresh the entry themselves; pass
+        ``refresh`` to pick up files written by another session.
+        """
+        if refresh or not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            self._register(table)
         return self.spark.table(self.name(table))
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
