@@ -2,7 +2,7 @@
 
 "Blank" follows the Java notion used by the feed format: every character up to
 U+0020 (space, tab, CR, LF and the other control characters). Spark's ``trim``
-removes only spaces, so these helpers use explicit patterns.
+removes only spaces, so these helpers trim an explicit character set.
 """
 
 from __future__ import annotations
@@ -12,20 +12,18 @@ from pyspark.sql import functions as F
 
 from tillstar.schemas import MONEY
 
-# Characters U+0000 to U+0020, as a Java regular-expression class.
-BLANK_CLASS = "[\\x00-\\x20]"
-_OUTER_BLANKS = f"^{BLANK_CLASS}+|{BLANK_CLASS}+\\z"
-_ALL_BLANK = f"^{BLANK_CLASS}*\\z"
+# Characters U+0000 to U+0020, the set trimmed from both ends of a value.
+BLANK_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def strip_blanks(col: Column) -> Column:
     """Remove characters up to U+0020 from both ends of a string."""
-    return F.regexp_replace(col, _OUTER_BLANKS, "")
+    return F.trim(col, F.lit(BLANK_CHARS))
 
 
 def is_blank(col: Column) -> Column:
     """True when a string holds only characters up to U+0020 (or is empty)."""
-    return col.rlike(_ALL_BLANK)
+    return F.length(strip_blanks(col)) == 0
 
 
 def price_text(col: Column) -> Column:

@@ -64,14 +64,11 @@ def _input_stamp(data_dir: str):
                            for name in sorted(INPUT_COLUMNS)))
 
 
-def built_star(spark: SparkSession, data_dir: str) -> star.Star:
-    """The stored star of a non-strict rebuild over ``data_dir``.
+def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse holding the star of a non-strict rebuild over ``data_dir``.
 
-    Reports read the written star tables, as they do in a warehouse: each
-    dimension is then a small file set whose size Catalyst knows, so it is
-    broadcast by size instead of shuffling the fact. The star is built once
-    per session and local input folder (rebuilt when an input file changes);
-    other folders are rebuilt on every call.
+    It is built once per session and local input folder (and again when an
+    input file changes); other folders are rebuilt on every call.
     """
     stamp = _input_stamp(data_dir)
     key = (spark.sparkContext.applicationId, os.path.abspath(local_path(data_dir)), stamp)
@@ -82,7 +79,17 @@ def built_star(spark: SparkSession, data_dir: str) -> star.Star:
         warehouse.rebuild_warehouse(wh, strict=False)
         if stamp is not None:
             _BUILT_STARS[key] = wh
-    return warehouse.star_from_tables(wh)
+    return wh
+
+
+def built_star(spark: SparkSession, data_dir: str) -> star.Star:
+    """The stored star of a non-strict rebuild over ``data_dir``.
+
+    Reports read the written star tables, as they do in a warehouse: each
+    dimension is then a small file set whose size Catalyst knows, so it is
+    broadcast by size instead of shuffling the fact.
+    """
+    return warehouse.star_from_tables(built_warehouse(spark, data_dir))
 
 
 # ---------------------------------------------------------------- cleaning and staging
@@ -164,7 +171,8 @@ def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.duplicate_orders(enriched_sales(Sources(spark, data_dir)))
+    return profiles.duplicate_orders(
+        warehouse.staged_enriched(built_warehouse(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- product versions
@@ -200,9 +208,10 @@ def rebuild_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _star_table_job(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return getattr(star, name)(enriched_sales(Sources(spark, data_dir)))
+        return built_star(spark, data_dir).tables()[name]
     job.__name__ = f"{name}_job"
-    job.__doc__ = f"The {name} table of the star built from the enriched feed."
+    job.__doc__ = (f"The {name} table, as written by a non-strict rebuild of the star "
+                   "from the enriched feed.")
     return job
 
 
@@ -240,16 +249,17 @@ def full_warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_sales(Sources(spark, data_dir))
-    return checks.check_primary_keys(enriched, star.build_star(enriched))
+    wh = built_warehouse(spark, data_dir)
+    return checks.check_primary_keys(warehouse.staged_enriched(wh),
+                                     warehouse.star_from_tables(wh))
 
 
 def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_foreign_keys(star_of(Sources(spark, data_dir)))
+    return checks.check_foreign_keys(built_star(spark, data_dir))
 
 
 def check_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_columns(enriched_sales(Sources(spark, data_dir)))
+    return checks.check_columns(warehouse.staged_enriched(built_warehouse(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- reports
@@ -282,13 +292,9 @@ store_revenue_forecast_job = _report_job(reports.store_revenue_forecast)
 
 
 def store_quarterly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star in a warehouse, define the catalog view over it and
-    return the view's rows."""
-    src = Sources(spark, data_dir)
-    wh = new_warehouse(spark, "view")
-    warehouse.append_enriched(wh, enriched_sales(src), load_id="txn_feed")
-    warehouse.rebuild_warehouse(wh, strict=False)
-    return reports.define_store_quarterly_sales_view(spark, wh.database)
+    """Define the catalog view over the stored star and return its rows."""
+    return reports.define_store_quarterly_sales_view(
+        spark, built_warehouse(spark, data_dir).database)
 
 
 # ---------------------------------------------------------------- baskets and sketches

@@ -104,10 +104,8 @@ def staged_enriched(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- feed ingestion
 
 
-def feed_outcomes(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every feed line with its outcome, and for accepted lines whether both
-    masters match (the line is then enriched)."""
-    classified = classify_feed_lines(lines)
+def mark_matches(classified: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Classified lines with ``matched``: accepted and both masters known."""
     cust = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
     prod = products.select("product_id").distinct().withColumn("_p", F.lit(True))
     marked = classified.join(cust, "customer_id", "left").join(prod, "product_id", "left")
@@ -116,11 +114,14 @@ def feed_outcomes(lines: DataFrame, customers: DataFrame, products: DataFrame) -
         & F.col("_p").isNotNull()).drop("_c", "_p")
 
 
-def feed_reconciliation(lines: DataFrame, customers: DataFrame,
-                        products: DataFrame) -> DataFrame:
-    """Per feed file: total lines and the lines of each outcome, so that
-    total = 1 + blank + rejects + accepted and accepted = enriched + unmatched."""
-    outcomes = feed_outcomes(lines, customers, products)
+def feed_outcomes(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every feed line with its outcome, and for accepted lines whether both
+    masters match (the line is then enriched)."""
+    return mark_matches(classify_feed_lines(lines), customers, products)
+
+
+def reconcile_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Per-file line counts from lines marked by :func:`feed_outcomes`."""
     outcome = F.col("outcome")
 
     def count_if(cond):
@@ -136,16 +137,28 @@ def feed_reconciliation(lines: DataFrame, customers: DataFrame,
         count_if(accepted & ~F.col("matched")).alias("unmatched_lines"))
 
 
-def enrich_feed_lines(lines: DataFrame, customers: DataFrame,
-                      products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(enriched rows, reject rows) of a set of feed lines."""
-    classified = classify_feed_lines(lines)
+def feed_reconciliation(lines: DataFrame, customers: DataFrame,
+                        products: DataFrame) -> DataFrame:
+    """Per feed file: total lines and the lines of each outcome, so that
+    total = 1 + blank + rejects + accepted and accepted = enriched + unmatched."""
+    return reconcile_outcomes(feed_outcomes(lines, customers, products))
+
+
+def split_outcomes(classified: DataFrame, customers: DataFrame,
+                   products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(enriched rows, reject rows) of classified feed lines."""
     accepted = classified.filter(F.col("outcome") == ACCEPTED)
     rejects = (classified.filter(F.col("outcome").isin(*REJECT_REASONS))
                .select("file_name", "line_no", "line", F.col("outcome").alias("reason")))
     return enrich_transactions(accepted, customers, products), rejects
 
 
+def enrich_feed_lines(lines: DataFrame, customers: DataFrame,
+                      products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(enriched rows, reject rows) of a set of feed lines."""
+    return split_outcomes(classify_feed_lines(lines), customers, products)
+
+
 def load_fingerprint(file_names: DataFrame) -> str | None:
     """A deterministic id for a set of file names (order-independent), or None
     for an empty set. One small aggregate; only two numbers reach the driver."""
@@ -173,16 +186,24 @@ def ingest_feed(wh: Warehouse, lines: DataFrame, customers: DataFrame,
     load_id = load_fingerprint(new_files)
     if load_id is None:
         return staged_enriched(wh).limit(0)
-    enriched, rejects = enrich_feed_lines(lines, customers, products)
+    # The lines are classified once and kept for the three outputs below; a
+    # lost cached block is recomputed from the input.
+    classified = classify_feed_lines(lines).persist()
+    enriched, rejects = split_outcomes(classified, customers, products)
     tag = F.lit(load_id).alias(LOAD_ID)
     per_load = {"partition_by": [LOAD_ID], "replace_partitions": True}
-    write_tables(wh, {
-        "feed_rejects": (rejects.select("*", tag), per_load),
-        "feed_reconciliation": (feed_reconciliation(lines, customers, products).select("*", tag),
-                                per_load),
-        ENRICHED_TABLE: (enriched.select(*ENRICHED_COLUMNS).withColumn(LOAD_ID, F.lit(load_id)),
-                         dict(per_load, mode="overwrite")),
-    })
+    try:
+        write_tables(wh, {
+            "feed_rejects": (rejects.select("*", tag), per_load),
+            "feed_reconciliation": (
+                reconcile_outcomes(mark_matches(classified, customers, products))
+                .select("*", tag), per_load),
+            ENRICHED_TABLE: (enriched.select(*ENRICHED_COLUMNS)
+                             .withColumn(LOAD_ID, F.lit(load_id)),
+                             dict(per_load, mode="overwrite")),
+        })
+    finally:
+        classified.unpersist()
     wh.write(new_files.select("file_name", tag), ledger, mode="append")
     return wh.table(ENRICHED_TABLE).filter(F.col(LOAD_ID) == load_id).select(*ENRICHED_COLUMNS)
 
