@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar import jobs
+from tillstar.functions.calendar import ntz_literal
 from tillstar.operators.checks import check_columns, check_foreign_keys, check_primary_keys
 from tillstar.operators.enrich import enrich_transactions
 from tillstar.operators.star import STAR_TABLES, build_star
@@ -96,7 +97,7 @@ def test_rebuild_is_idempotent_and_keeps_staging(spark, wh, sf0001):
 def test_incremental_load_equals_full_rebuild_and_replays_as_no_op(spark, wh, sf0001):
     src = Sources(spark, sf0001)
     feed, customers, products = src.txn_feed, src.customer_master, jobs.cleaned_products(src)
-    cutoff = F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz")
+    cutoff = ntz_literal(dt.datetime(2020, 1, 1))
     before = enrich_transactions(feed.filter(F.col("received_at") < cutoff), customers, products)
     after = enrich_transactions(feed.filter(F.col("received_at") >= cutoff), customers, products)
     warehouse.append_enriched(wh, before, "before")

@@ -17,6 +17,14 @@ SEASON_MONTHS = {
 }
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime or ``yyyy-MM-dd HH:mm:ss``
+    text. Built from text, so neither the Python process's nor the session's
+    time zone can shift it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def date_key(ts: Column) -> Column:
     """Surrogate day key ``yyyyMMdd`` as INT; stable across rebuilds."""
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")

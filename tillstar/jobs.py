@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import (baskets, checks, cleanse, components, enrich, parse,
                                 profiles, sketches, star, versions)
+from tillstar.functions.calendar import ntz_literal
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.plans import reports, warehouse
 from tillstar.schemas import PRODUCTS
@@ -228,7 +229,7 @@ def incremental_star_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     wh = new_warehouse(spark, "incremental")
     feed = src.txn_feed
-    cutoff = F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz")
+    cutoff = ntz_literal(DEFAULT_CUTOFF)
     customers, products = src.customer_master, cleaned_products(src)
     before = enrich.enrich_transactions(feed.filter(F.col("received_at") < cutoff),
                                         customers, products)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.calendar import ntz_literal
 from tillstar.functions.text import clean_price, normalize_supplier_name
 from tillstar.operators.enrich import price_sale
 from tillstar.schemas import ENRICHED_COLUMNS, TRANSACTION_COLUMNS
@@ -65,7 +66,7 @@ def product_master_as_of(product_master: DataFrame, product_changes: DataFrame,
                          as_of) -> DataFrame:
     """The product master as it stood at ``as_of``: one row per product with a
     version in force, and the change id applied (NULL for the master row)."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     versions = product_versions(product_master, product_changes)
     return (versions.filter(in_force(F.col("valid_from"), F.col("valid_to"), at))
             .select(*_VERSION_COLUMNS, F.col("change_id").alias("version_change_id")))
@@ -86,8 +87,8 @@ def versions_in_force(sales: DataFrame, versions: DataFrame, at_col: str,
     bounds = sales.agg(F.min(at_col).alias("lo"), F.max(at_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return sales.join(versions.select("product_id"), "product_id").limit(0)
-    lo = F.lit(bounds["lo"]).cast("timestamp_ntz")
-    hi = F.lit(bounds["hi"]).cast("timestamp_ntz")
+    lo = ntz_literal(bounds["lo"])
+    hi = ntz_literal(bounds["hi"])
     first = _bucket(F.coalesce(F.greatest(F.col("valid_from"), lo), lo), bucket_months)
     last = _bucket(F.coalesce(F.least(F.col("valid_to"), hi), hi), bucket_months)
     spread = (versions.filter(F.col("valid_to").isNull() | (F.col("valid_to") > lo))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.calendar import date_key
+from tillstar.functions.calendar import date_key, ntz_literal
 from tillstar.operators.enrich import enrich_transactions
 from tillstar.plans.reports import label_sale_outliers
 from tillstar.schemas import MONEY_SUM
@@ -109,11 +109,11 @@ def current_sale_outliers(wh: Warehouse) -> DataFrame:
 def _as_event_time(ts_ntz):
     """An order time (no zone) as an instant, reading its wall time as UTC, so
     hourly windows align with the wall-clock hours whatever the session zone."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.lit(_EPOCH), ts_ntz))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", ntz_literal(_EPOCH), ts_ntz))
 
 
 def _as_wall_time(instant):
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH))
 
 
 def stream_hourly_store_revenue(spark: SparkSession, source_folder: str,
