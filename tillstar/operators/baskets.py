@@ -54,20 +54,24 @@ def frequent_basket_itemsets(fact: DataFrame, min_support: int = 20,
 
     Level L+1 extends each frequent L-set of a basket with a larger product of
     the same basket; only products that are frequent on their own take part,
-    since a set is never more frequent than its members.
+    since a set is never more frequent than its members. Levels are
+    checkpointed to the session's checkpoint folder.
     """
     basket_rows = baskets(fact)
-    items = frequent_items(basket_rows, min_support)
-    kept = basket_rows.join(items.select("product_id"), "product_id", "left_semi")
+    items = frequent_items(basket_rows, min_support).checkpoint()
+    kept = basket_rows.join(items.select("product_id"), "product_id", "left_semi").checkpoint()
     levels = [items.select(F.array(F.col("product_id")).alias("items"),
                            F.lit(1).alias("size"),
                            F.col("support_count").cast("long"))]
     occurrences = kept.select("order_id", F.array("product_id").alias("items"))
     for size in range(2, max_size + 1):
+        # Each level is written to the checkpoint folder once, so the next
+        # level starts from stored rows instead of re-deriving earlier ones.
         extended = (occurrences.join(kept, "order_id")
                     .filter(F.col("product_id") > F.element_at("items", -1))
                     .select("order_id", F.concat("items", F.array("product_id"))
-                            .alias("items")))
+                            .alias("items"))
+                    .checkpoint())
         counts = (extended.groupBy("items").agg(F.count(F.lit(1)).alias("support_count"))
                   .filter(F.col("support_count") >= min_support))
         levels.append(counts.select("items", F.lit(size).alias("size"),

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import MONEY
@@ -50,14 +50,14 @@ def approx_top_products(fact: DataFrame, phi: float = 0.01, eps: float = 0.001)
     partition, are merged.
     """
     capacity = int(math.ceil(1.0 / eps))
+    # The summaries are bounded (at most capacity + 1 rows per partition);
+    # they are checkpointed so the total and the merge read them once.
     summaries = fact.select("product_id").mapInPandas(
-        _frequent_counts(capacity), schema="product_id long, cnt long")
-    merged = summaries.groupBy("product_id").agg(F.sum("cnt").alias("est_lines"))
-    total = F.max(F.when(F.col("product_id").isNull(), F.col("est_lines"))).over(
-        Window.partitionBy())
-    return (merged.withColumn("_n", total)
-            .filter(F.col("product_id").isNotNull()
-                    & (F.col("est_lines") >= F.lit(phi - eps) * F.col("_n")))
+        _frequent_counts(capacity), schema="product_id long, cnt long").checkpoint()
+    rows = summaries.filter(F.col("product_id").isNull()).agg(F.sum("cnt")).first()[0] or 0
+    merged = (summaries.filter(F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(F.sum("cnt").alias("est_lines")))
+    return (merged.filter(F.col("est_lines") >= F.lit((phi - eps) * rows))
             .select("product_id", F.col("est_lines").cast("long")))
 
 

@@ -89,10 +89,13 @@ def supplier_contribution(star: Star) -> DataFrame:
 def supplier_contribution_share(star: Star) -> DataFrame:
     """Supplier contribution with each row's share of its store's revenue, in %."""
     contrib = supplier_contribution(star)
-    store_total = F.sum("total_sales").over(Window.partitionBy("store_name"))
+    totals = contrib.groupBy(F.col("store_name").alias("_store")).agg(
+        F.sum("total_sales").alias("_store_total"))
+    joined = contrib.join(totals, contrib["store_name"].eqNullSafe(totals["_store"]))
     share = F.try_divide(F.col("total_sales").cast("double"),
-                         store_total.cast("double")) * 100.0
-    return contrib.withColumn("share_pct", share)
+                         F.col("_store_total").cast("double")) * 100.0
+    return joined.select("store_name", "supplier_name", "product_name", "total_sales",
+                         share.alias("share_pct"))
 
 
 def seasonal_product_sales(star: Star) -> DataFrame:
