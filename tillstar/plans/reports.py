@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import day_type, quarter_index, season
-from tillstar.functions.measures import (exceeds_mean, mean_as_double, money_sum,
-                                         period_change)
+from tillstar.functions.measures import exceeds_mean, mean_as_double, money_sum
+from tillstar.operators.aggregates import (conditional_sums, previous_period, rollup_by,
+                                           sum_by, top_k, top_k_per_group)
 from tillstar.operators.baskets import product_pair_counts
 from tillstar.operators.star import Star
-from tillstar.schemas import MONEY, MONEY_SUM
+from tillstar.schemas import MONEY_SUM
 
 
 def _product_cells(star: Star, year: int) -> DataFrame:
@@ -33,28 +34,22 @@ def _product_cells(star: Star, year: int) -> DataFrame:
         "date_id", "month", day_type(F.col("day_of_week")).alias("day_type"))
     rows = (star.fact.join(star.dim_product.select("product_id", "product_name"), "product_id")
             .join(days, "date_id"))
-    return rows.groupBy("product_name", "month", "day_type").agg(
-        money_sum(F.col("total_sale")).alias("total_revenue"))
+    return sum_by(rows, ["product_name", "month", "day_type"], alias="total_revenue")
 
 
 def top_products_by_day_type(star: Star, year: int = 2019, k: int = 5) -> DataFrame:
     """The k highest-revenue (product, month, day type) cells of one year."""
     cells = _product_cells(star, year)
-    return (cells.orderBy(F.desc_nulls_last("total_revenue"),
-                          F.asc_nulls_first("product_name"), F.asc_nulls_first("month"),
-                          F.asc_nulls_first("day_type"))
-            .limit(k)
-            .select("product_name", "month", "day_type", "total_revenue"))
+    return top_k(cells, "total_revenue", k, ["product_name", "month", "day_type"]).select(
+        "product_name", "month", "day_type", "total_revenue")
 
 
 def top_products_per_month_day_type(star: Star, year: int = 2019, k: int = 5) -> DataFrame:
     """The top k product names by revenue within each month and day type."""
     cells = _product_cells(star, year)
-    w = Window.partitionBy("month", "day_type").orderBy(
-        F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_name"))
-    return (cells.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k)
-            .select("month", "day_type", "rank", "product_name", "total_revenue"))
+    return top_k_per_group(cells, ["month", "day_type"], "total_revenue", k,
+                           ["product_name"]).select(
+        "month", "day_type", "rank", "product_name", "total_revenue")
 
 
 def store_quarterly_growth(star: Star, year: int = 2019) -> DataFrame:
@@ -65,12 +60,10 @@ def store_quarterly_growth(star: Star, year: int = 2019) -> DataFrame:
     totals = rows.groupBy("store_id", "quarter").agg(
         F.min("store_name").alias("store_name"),
         money_sum(F.col("total_sale")).alias("total_revenue"))
-    prev = F.lag("total_revenue").over(Window.partitionBy("store_id").orderBy("quarter"))
-    return (totals.withColumn("previous_quarter_revenue", prev.cast(MONEY_SUM))
-            .withColumn("growth_rate", period_change(F.col("total_revenue"),
-                                                     F.col("previous_quarter_revenue")))
-            .select("store_id", "store_name", "quarter", "total_revenue",
-                    "previous_quarter_revenue", "growth_rate"))
+    return previous_period(totals, ["store_id"], ["quarter"], "total_revenue",
+                           "previous_quarter_revenue", "growth_rate").select(
+        "store_id", "store_name", "quarter", "total_revenue", "previous_quarter_revenue",
+        "growth_rate")
 
 
 def _store_supplier_product_rows(star: Star) -> DataFrame:
@@ -81,9 +74,8 @@ def _store_supplier_product_rows(star: Star) -> DataFrame:
 
 def supplier_contribution(star: Star) -> DataFrame:
     """Revenue per store, supplier and product name over all years."""
-    return (_store_supplier_product_rows(star)
-            .groupBy("store_name", "supplier_name", "product_name")
-            .agg(money_sum(F.col("total_sale")).alias("total_sales")))
+    return sum_by(_store_supplier_product_rows(star),
+                  ["store_name", "supplier_name", "product_name"])
 
 
 def supplier_contribution_share(star: Star) -> DataFrame:
@@ -102,8 +94,7 @@ def seasonal_product_sales(star: Star) -> DataFrame:
     """Revenue per product name and season, all years pooled."""
     rows = (star.fact.join(star.dim_product.select("product_id", "product_name"), "product_id")
             .join(star.dim_date.select("date_id", "month"), "date_id"))
-    return (rows.groupBy("product_name", season(F.col("month")).alias("season"))
-            .agg(money_sum(F.col("total_sale")).alias("total_sales")))
+    return sum_by(rows, ["product_name", season(F.col("month")).alias("season")])
 
 
 def _store_supplier_period_totals(star: Star, period: list[str]) -> DataFrame:
@@ -119,24 +110,19 @@ def revenue_volatility(star: Star) -> DataFrame:
     """Revenue per store, supplier and year with the previous year that has rows
     and the percentage change (the previous column keeps its historic name)."""
     totals = _store_supplier_period_totals(star, ["year"])
-    w = Window.partitionBy("store_id", "supplier_id").orderBy("year")
-    return (totals.withColumn("previous_month_sales",
-                              F.lag("total_sales").over(w).cast(MONEY_SUM))
-            .withColumn("revenue_volatility",
-                        period_change(F.col("total_sales"), F.col("previous_month_sales")))
-            .select("store_id", "store_name", "supplier_id", "supplier_name", "year",
-                    "total_sales", "previous_month_sales", "revenue_volatility"))
+    return previous_period(totals, ["store_id", "supplier_id"], ["year"], "total_sales",
+                           "previous_month_sales", "revenue_volatility").select(
+        "store_id", "store_name", "supplier_id", "supplier_name", "year", "total_sales",
+        "previous_month_sales", "revenue_volatility")
 
 
 def supplier_monthly_volatility(star: Star) -> DataFrame:
     """Month-to-month revenue change per store and supplier, across years."""
     totals = _store_supplier_period_totals(star, ["year", "month"])
-    w = Window.partitionBy("store_id", "supplier_id").orderBy("year", "month")
-    return (totals.withColumn("previous_sales", F.lag("total_sales").over(w).cast(MONEY_SUM))
-            .withColumn("change_pct",
-                        period_change(F.col("total_sales"), F.col("previous_sales")))
-            .select("store_id", "store_name", "supplier_id", "supplier_name", "year", "month",
-                    "total_sales", "previous_sales", "change_pct"))
+    return previous_period(totals, ["store_id", "supplier_id"], ["year", "month"],
+                           "total_sales", "previous_sales", "change_pct").select(
+        "store_id", "store_name", "supplier_id", "supplier_name", "year", "month",
+        "total_sales", "previous_sales", "change_pct")
 
 
 def product_affinity(star: Star, k: int = 5) -> DataFrame:
@@ -154,42 +140,28 @@ def product_affinity(star: Star, k: int = 5) -> DataFrame:
                    .withColumnRenamed("product_name", "product2"), "product_id2"))
     freq = named.groupBy("product1", "product2").agg(
         F.sum("line_pairs").cast("long").alias("frequency"))
-    return (freq.orderBy(F.desc("frequency"), F.asc_nulls_first("product1"),
-                         F.asc_nulls_first("product2"))
-            .limit(k))
+    return top_k(freq, "frequency", k, ["product1", "product2"])
 
 
 def revenue_rollup(star: Star) -> DataFrame:
     """Revenue by store, supplier and product name with subtotals and a grand
     total; ``grouping_level`` counts the rolled-up names (0 to 3)."""
-    keys = ["store_name", "supplier_name", "product_name"]
-    level = sum((F.grouping(k) for k in keys), F.lit(0)).cast("int")
-    return (_store_supplier_product_rows(star).rollup(*keys)
-            .agg(level.alias("grouping_level"),
-                 money_sum(F.col("total_sale")).alias("total_sales")))
+    return rollup_by(_store_supplier_product_rows(star),
+                     ["store_name", "supplier_name", "product_name"])
 
 
 def yearly_revenue_rollup(star: Star) -> DataFrame:
     """Rollup by year, store, supplier and product name (levels 0 to 4)."""
-    keys = ["year", "store_name", "supplier_name", "product_name"]
     rows = _store_supplier_product_rows(star).join(
         star.dim_date.select("date_id", "year"), "date_id")
-    level = sum((F.grouping(k) for k in keys), F.lit(0)).cast("int")
-    return (rows.rollup(*keys)
-            .agg(level.alias("grouping_level"),
-                 money_sum(F.col("total_sale")).alias("total_sales")))
+    return rollup_by(rows, ["year", "store_name", "supplier_name", "product_name"])
 
 
 def _period_sums(rows: DataFrame, first, second) -> DataFrame:
-    zero = F.lit(0).cast(MONEY)
-    sale, qty = F.col("total_sale"), F.col("quantity")
-    return rows.groupBy("product_name").agg(
-        F.sum(F.when(first, sale).otherwise(zero)).cast(MONEY_SUM).alias("h1_total_sales"),
-        F.sum(F.when(first, qty).otherwise(0)).cast("long").alias("h1_quantity"),
-        F.sum(F.when(second, sale).otherwise(zero)).cast(MONEY_SUM).alias("h2_total_sales"),
-        F.sum(F.when(second, qty).otherwise(0)).cast("long").alias("h2_quantity"),
-        money_sum(sale).alias("total_sales"),
-        F.sum(qty).cast("long").alias("total_quantity"))
+    return conditional_sums(rows, ["product_name"], {"h1": first, "h2": second},
+                            {"total_sales": "total_sale", "quantity": "quantity"}).select(
+        "product_name", "h1_total_sales", "h1_quantity", "h2_total_sales", "h2_quantity",
+        F.col("total_total_sales").alias("total_sales"), "total_quantity")
 
 
 def product_period_comparison(star: Star, year: int = 2019) -> DataFrame:
@@ -252,8 +224,7 @@ def store_quarterly_sales(star: Star) -> DataFrame:
     """Revenue per store name, year and quarter."""
     rows = (star.fact.join(star.dim_store, "store_id")
             .join(star.dim_date.select("date_id", "year", "quarter"), "date_id"))
-    return rows.groupBy("store_name", "year", "quarter").agg(
-        money_sum(F.col("total_sale")).alias("total_sales"))
+    return sum_by(rows, ["store_name", "year", "quarter"])
 
 
 STORE_QUARTERLY_SALES_VIEW = """
