@@ -154,3 +154,31 @@ def test_feed_ingest_accounts_for_every_line(spark, wh, sf0001):
 def test_masters_schemas_are_declared(spark):
     assert [f.name for f in CUSTOMERS.fields] == ["customer_id", "customer_name", "gender"]
     assert len(PRODUCTS.fields) == 7 and len(TXN_FEED.fields) == 7
+
+
+def test_feed_ingest_rerun_after_a_failed_load_adds_rows_once(spark, wh, sf0001):
+    src = Sources(spark, sf0001)
+    products = jobs.cleaned_products(src)
+    lines = src.feed_lines
+    # A first attempt that died after writing its enriched rows but before
+    # recording the files in the ledger: the same load id is written again.
+    load_id = warehouse.load_fingerprint(lines.select("file_name").distinct())
+    enriched, _ = warehouse.enrich_feed_lines(lines, src.customer_master, products)
+    warehouse.append_enriched(wh, enriched, load_id)
+    assert not wh.exists("loaded_feed_files")
+    warehouse.ingest_feed(wh, lines, src.customer_master, products)
+    assert spark_rows(warehouse.staged_enriched(wh)) == spark_rows(enriched)
+    warehouse.ingest_feed(wh, lines, src.customer_master, products)
+    assert spark_rows(warehouse.staged_enriched(wh)) == spark_rows(enriched)
+
+
+def test_feed_ingest_loads_only_new_files(spark, wh, sf0001):
+    src = Sources(spark, sf0001)
+    products = jobs.cleaned_products(src)
+    names = sorted(r.file_name for r in src.feed_lines.select("file_name").distinct().collect())
+    first = src.feed_lines.filter(F.col("file_name").isin(names[:2]))
+    warehouse.ingest_feed(wh, first, src.customer_master, products)
+    warehouse.ingest_feed(wh, src.feed_lines, src.customer_master, products)
+    expected, _ = warehouse.enrich_feed_lines(src.feed_lines, src.customer_master, products)
+    assert spark_rows(warehouse.staged_enriched(wh)) == spark_rows(expected)
+    assert wh.table("loaded_feed_files").count() == len(names)

@@ -99,8 +99,7 @@ def built_star(spark: SparkSession, data_dir: str) -> star.Star:
 def clean_product_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     wh = new_warehouse(spark, "clean")
-    warehouse.write_cleaned_master(wh, src.product_master)
-    return cleaned_products(src)
+    return warehouse.write_cleaned_master(wh, src.product_master, with_crosswalk=False)
 
 
 def load_staging_masters_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,12 +79,14 @@ def load_staging_masters(wh: Warehouse, customer_master: DataFrame,
 
 
 def write_cleaned_master(wh: Warehouse, raw_products: DataFrame, files: int | None = None,
-                         table: str = "products_cleaned_csv") -> DataFrame:
-    """Write the cleaned master as delimited text, and the supplier crosswalk
-    beside it as a table; returns the cleaned rows."""
+                         table: str = "products_cleaned_csv",
+                         with_crosswalk: bool = True) -> DataFrame:
+    """Write the cleaned master as delimited text and, unless told otherwise,
+    the supplier-id crosswalk beside it as a table; returns the cleaned rows."""
     cleaned = clean_product_master(raw_products)
     write_master_csv(cleaned, wh.path(table), files)
-    wh.write(supplier_id_crosswalk(raw_products), "supplier_id_crosswalk")
+    if with_crosswalk:
+        wh.write(supplier_id_crosswalk(raw_products), "supplier_id_crosswalk")
     return cleaned
 
 
