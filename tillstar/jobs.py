@@ -68,18 +68,17 @@ def _input_stamp(data_dir: str):
 def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse holding the star of a non-strict rebuild over ``data_dir``.
 
-    It is built once per session and local input folder (and again when an
-    input file changes); other folders are rebuilt on every call.
+    It is built once per session and input folder and reused by every report,
+    check and dimension job; a local folder is rebuilt when one of its input
+    files changes (other storage is taken as unchanged within a session).
     """
-    stamp = _input_stamp(data_dir)
-    key = (spark.sparkContext.applicationId, os.path.abspath(local_path(data_dir)), stamp)
-    wh = _BUILT_STARS.get(key) if stamp is not None else None
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_stamp(data_dir))
+    wh = _BUILT_STARS.get(key)
     if wh is None or not wh.exists("fact_sales"):
         wh = new_warehouse(spark, "reports")
         warehouse.append_enriched(wh, enriched_sales(Sources(spark, data_dir)), "txn_feed")
         warehouse.rebuild_warehouse(wh, strict=False)
-        if stamp is not None:
-            _BUILT_STARS[key] = wh
+        _BUILT_STARS[key] = wh
     return wh
 
 
