@@ -183,7 +183,9 @@ def test_supplier_components_match_union_find(spark, sf0001):
          (900002, "x", "1$", 102, "chain a", 1, "S", 100002),
          (900003, "x", "1$", 102, "chain b", 1, "S", 100003),
          (900004, "x", "1$", 103, "chain b", 1, "S", 100004),
-         (900005, "x", "1$", 104, "alone", 1, "S", 100005)], RAW_PRODUCTS)
+         (900005, "x", "1$", 104, "alone", 1, "S", 100005),
+         (900006, "x", "1$", None, "chain a", 1, "S", 100006),
+         (900007, "x", "1$", 104, None, 1, "S", 100007)], RAW_PRODUCTS)
     raw = raw.unionByName(extra)
     pairs = {(r.supplier_id, r.supplier_name) for r in raw.collect()
              if r.supplier_id is not None and r.supplier_name is not None}

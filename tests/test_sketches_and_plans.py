@@ -17,6 +17,7 @@ from tillstar import jobs
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.operators.sketches import (approx_distinct_customers, approx_top_products,
                                          sale_amount_quantiles)
+from tillstar.operators.star import Star
 from tillstar.plans import reports
 from tillstar.sources.tables import Sources
 
@@ -165,3 +166,24 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     txn_scans = [s for s in scans if "txn_feed" in s]
     assert txn_scans and all("received_at" not in s for s in txn_scans)
+
+
+def test_store_forecast_on_made_up_quarters(spark):
+    # Made-up fact rows: store 1 grows by 10 a quarter, store 2 has one
+    # quarter only (no line can be fitted), NULL store ids are left out.
+    fact = spark.createDataFrame([
+        (1, 20190105, 1, 1, D("10.00")), (2, 20190405, 1, 1, D("20.00")),
+        (3, 20190705, 1, 1, D("25.00")), (4, 20190706, 1, 1, D("5.00")),
+        (5, 20190105, 2, 2, D("7.00")), (6, 20190105, 3, None, D("99.00")),
+        (7, 20190405, 3, None, None)],
+        "order_id long, date_id int, product_id long, store_id long, total_sale decimal(10,2)")
+    dim_date = spark.createDataFrame(
+        [(20190105, 2019, 1), (20190405, 2019, 2), (20190705, 2019, 3), (20190706, 2019, 3)],
+        "date_id int, year int, quarter int")
+    star = Star(None, None, None, None, dim_date, None, fact)
+    got = [tuple(r) for r in reports.store_revenue_forecast(star).collect()]
+    t0 = 2019 * 4
+    assert len(got) == 1
+    store, quarters, last, slope, forecast = got[0]
+    assert (store, quarters, last) == (1, 3, t0 + 2)
+    assert slope == pytest.approx(10.0) and forecast == pytest.approx(40.0)
