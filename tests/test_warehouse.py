@@ -17,6 +17,7 @@ from tillstar.operators.star import STAR_TABLES, build_star
 from tillstar.plans import warehouse
 from tillstar.schemas import CUSTOMERS, ENRICHED_SALES, PRODUCTS, TXN_FEED
 from tillstar.sources.catalog import Warehouse
+from tillstar.sources.delimited import write_master_csv
 from tillstar.sources.tables import Sources
 from tests.conftest import spark_rows
 
@@ -182,3 +183,29 @@ def test_feed_ingest_loads_only_new_files(spark, wh, sf0001):
     expected, _ = warehouse.enrich_feed_lines(src.feed_lines, src.customer_master, products)
     assert spark_rows(warehouse.staged_enriched(wh)) == spark_rows(expected)
     assert wh.table("loaded_feed_files").count() == len(names)
+
+
+def test_load_from_files(spark, tmp_dir, sf0001):
+    src = Sources(spark, sf0001)
+    products_csv = os.path.join(tmp_dir, "products.csv")
+    write_master_csv(src.product_master.orderBy("line_no").drop("line_no").coalesce(1),
+                     products_csv)
+    customers = os.path.join(tmp_dir, "customers.parquet")
+    src.customer_master.write.parquet(customers)
+    feed = os.path.join(tmp_dir, "feed")
+    by_file = {}
+    for r in src.feed_lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, lines in by_file.items():
+        path = os.path.join(feed, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("".join(line + "\n" for _, line in sorted(lines)))
+    fact = warehouse.load_warehouse_from_files(
+        spark, products_csv, customers, feed, "files_" + os.path.basename(tmp_dir)
+        .replace("-", "_"), os.path.join(tmp_dir, "wh"))
+    expected = warehouse.full_warehouse_load(
+        spark, Warehouse(spark, "tables_" + os.path.basename(tmp_dir).replace("-", "_"),
+                         os.path.join(tmp_dir, "wh2")),
+        src.product_master, src.customer_master, src.feed_lines)
+    assert spark_rows(fact) == spark_rows(expected)

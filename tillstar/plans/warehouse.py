@@ -21,13 +21,15 @@ from tillstar.operators.checks import (check_columns, check_foreign_keys,
                                        check_primary_keys)
 from tillstar.operators.cleanse import clean_product_master, supplier_id_crosswalk
 from tillstar.operators.enrich import enrich_transactions
+from tillstar.operators.numbering import number_in_order
 from tillstar.operators.parse import ACCEPTED, BLANK, REJECT_REASONS, classify_feed_lines
 from tillstar.operators.star import STAR_TABLES, Star, build_star
 from tillstar.plans.reports import define_store_quarterly_sales_view
 from tillstar.schemas import (CUSTOMERS, ENRICHED_COLUMNS, ENRICHED_SALES, FACT_COLUMNS,
-                              PRODUCT_COLUMNS)
+                              PRODUCT_COLUMNS, RAW_PRODUCTS)
 from tillstar.sources.catalog import Warehouse
-from tillstar.sources.delimited import write_master_csv
+from tillstar.sources.delimited import read_master_csv, write_master_csv
+from tillstar.sources.feed_files import read_feed_files
 
 LOAD_ID = "load_id"
 ENRICHED_TABLE = "enriched_sales"
@@ -307,3 +309,29 @@ def full_warehouse_load(spark: SparkSession, wh: Warehouse, raw_products: DataFr
     fact = rebuild_warehouse(wh, strict=False)
     define_store_quarterly_sales_view(spark, wh.database)
     return fact
+
+
+def read_master(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A master from parquet, or from delimited text (``.csv``, bound by
+    position). A raw product export without a ``line_no`` column gets one from
+    its row order (quoted fields may span lines, so each file is read whole by
+    one task and keeps its order)."""
+    if not path.rstrip("/").lower().endswith(".csv"):
+        return spark.read.parquet(path).select(*schema.fieldNames())
+    if "line_no" not in schema.fieldNames():
+        return read_master_csv(spark, path, schema)
+    text = T.StructType([f for f in schema.fields if f.name != "line_no"])
+    rows = read_master_csv(spark, path, text).withColumn(
+        "_pos", F.monotonically_increasing_id())
+    return number_in_order(rows, "_pos", "line_no").drop("_pos")
+
+
+def load_warehouse_from_files(spark: SparkSession, product_master: str, customer_master: str,
+                              feed_folder: str, database: str, location: str) -> DataFrame:
+    """The whole load from files: master paths (parquet or delimited text), a
+    folder of feed files and the warehouse database (created at ``location``
+    if absent). Returns the fact rows."""
+    wh = Warehouse(spark, database, location)
+    return full_warehouse_load(
+        spark, wh, read_master(spark, product_master, RAW_PRODUCTS),
+        read_master(spark, customer_master, CUSTOMERS), read_feed_files(spark, feed_folder))
