@@ -167,13 +167,14 @@ def test_live_quarterly_totals_equal_the_view(spark, src, tmp_dir):
     assert spark_rows(wh.table("store_quarterly_totals")) == spark_rows(expected)
 
 
-def test_live_outlier_labels_equal_batch(spark, src, tmp_dir):
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_live_outlier_labels_equal_batch(spark, src, tmp_dir, grain):
     folder = os.path.join(tmp_dir, "in")
     split_feed(src, folder, 3)
     wh = new_wh(spark, tmp_dir, "outliers")
     drain(live_reports.stream_sale_outliers(
         spark, folder, src.customer_master, jobs.cleaned_products(src), wh,
-        os.path.join(tmp_dir, "cp"), max_files_per_trigger=1))
+        os.path.join(tmp_dir, "cp"), max_files_per_trigger=1, grain=grain))
     expected = reports.sale_outliers(jobs.star_of(src))
     assert spark_rows(live_reports.current_sale_outliers(wh)) == spark_rows(expected)
 

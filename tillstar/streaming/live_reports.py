@@ -65,33 +65,40 @@ def stream_store_quarterly_sales(spark: SparkSession, source_folder: str,
 
 def stream_sale_outliers(spark: SparkSession, source_folder: str, customers: DataFrame,
                          products: DataFrame, wh: Warehouse, checkpoint: str, factor=2,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         grain: str = "month") -> StreamingQuery:
     """Outlier labels (as :func:`tillstar.plans.reports.sale_outliers`) kept
     current while sales stream in.
 
-    Fact rows are stored in ``outlier_fact`` partitioned by month and batch.
-    After each micro-batch the months it touched are re-labelled from all their
-    rows and replace their partitions of ``sale_outlier_labels``; other months
-    are not read. Replays rewrite the same partitions.
+    Fact rows are stored in ``outlier_fact`` partitioned by period (``grain``:
+    ``month`` or ``day``) and batch. After each micro-batch the periods it
+    touched are re-labelled from all their rows and replace their partitions of
+    ``sale_outlier_labels``; other periods are not read. Replays rewrite the
+    same partitions. A day grain re-reads less per late sale but keeps more
+    partition folders.
     """
+    if grain not in ("month", "day"):
+        raise ValueError(f"grain must be 'month' or 'day', not {grain!r}")
     sales = _enriched_stream(spark, source_folder, customers, products, max_files_per_trigger)
+    date_id = F.col("date_id")
+    period = (date_id / 100).cast("int") if grain == "month" else date_id
     fact = (sales.filter(F.col("supplier_id").isNotNull())
             .select("order_id", date_key(F.col("order_ts")).alias("date_id"), "product_id",
                     "total_sale")
-            .withColumn("month_key", (F.col("date_id") / 100).cast("int")))
+            .withColumn("period_key", period))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("load_id", F.lit(f"b{batch_id:010d}")).persist()
-        wh.write(batch, "outlier_fact", partition_by=["month_key", "load_id"],
+        wh.write(batch, "outlier_fact", partition_by=["period_key", "load_id"],
                  replace_partitions=True)
-        months = [r[0] for r in batch.select("month_key").distinct().collect()]
+        months = [r[0] for r in batch.select("period_key").distinct().collect()]
         batch.unpersist()
         if not months:
             return
-        touched = wh.table("outlier_fact").filter(F.col("month_key").isin(months))
+        touched = wh.table("outlier_fact").filter(F.col("period_key").isin(months))
         labels = label_sale_outliers(touched, factor).select(
-            "product_id", "order_id", "total_sale", "avg_sales", "sale_status", "month_key")
-        wh.write(labels, "sale_outlier_labels", partition_by=["month_key"],
+            "product_id", "order_id", "total_sale", "avg_sales", "sale_status", "period_key")
+        wh.write(labels, "sale_outlier_labels", partition_by=["period_key"],
                  replace_partitions=True)
 
     return (fact.writeStream.foreachBatch(process)
