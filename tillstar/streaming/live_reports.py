@@ -4,7 +4,7 @@
   name, year and quarter in Spark's state store and rewrites the (small)
   totals table after every micro-batch.
 * :func:`stream_sale_outliers` keeps the fact rows by month and, after each
-  micro-batch, re-labels every sale of the months the batch touched, so labels
+  micro-batch, re-labels every sale of the periods the batch touched, so labels
   follow the same-day mean as late sales arrive.
 * :func:`stream_hourly_store_revenue` sums revenue per store in hourly
   event-time windows, with a watermark that closes windows after a lateness
@@ -91,11 +91,11 @@ def stream_sale_outliers(spark: SparkSession, source_folder: str, customers: Dat
         batch = batch.withColumn("load_id", F.lit(f"b{batch_id:010d}")).persist()
         wh.write(batch, "outlier_fact", partition_by=["period_key", "load_id"],
                  replace_partitions=True)
-        months = [r[0] for r in batch.select("period_key").distinct().collect()]
+        periods = [r[0] for r in batch.select("period_key").distinct().collect()]
         batch.unpersist()
-        if not months:
+        if not periods:
             return
-        touched = wh.table("outlier_fact").filter(F.col("period_key").isin(months))
+        touched = wh.table("outlier_fact").filter(F.col("period_key").isin(periods))
         labels = label_sale_outliers(touched, factor).select(
             "product_id", "order_id", "total_sale", "avg_sales", "sale_status", "period_key")
         wh.write(labels, "sale_outlier_labels", partition_by=["period_key"],
