@@ -1,10 +1,13 @@
 """One callable per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is a folder of parquet input tables (``product_master``,
-``customer_master``, ``product_changes``, ``txn_feed``, ``feed_lines``). Jobs
-that write (staging tables, the star, delimited files, stream sinks) use a new
-warehouse folder under the session's checkpoint folder for every call, and
-return their result as read back from what they wrote.
+``customer_master``, ``product_changes``, ``txn_feed``, ``feed_lines``).
+
+Loading jobs (staging, enrichment, feed ingest, rebuilds) write to a new
+warehouse under the session's checkpoint folder on every call and return what
+they wrote. Reports, checks and the dimension and fact jobs read one star that
+is built per session and input folder (:func:`built_warehouse`), the way
+reports run against a warehouse rather than against raw inputs.
 """
 
 from __future__ import annotations
@@ -16,9 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.calendar import ntz_literal
 from tillstar.operators import (baskets, checks, cleanse, components, enrich, parse,
                                 profiles, sketches, star, versions)
-from tillstar.functions.calendar import ntz_literal
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.plans import reports, warehouse
 from tillstar.schemas import PRODUCTS
@@ -237,6 +240,7 @@ def incremental_star_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.rebuild_warehouse(wh, strict=False)
     batch_id = f"received-from-{DEFAULT_CUTOFF:%Y%m%dT%H%M%S}"
     warehouse.incremental_star_load(wh, after, batch_id)
+    # Loading the same batch again is recognised from the ledger and is a no-op.
     return warehouse.incremental_star_load(wh, after, batch_id)
 
 
