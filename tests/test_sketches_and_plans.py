@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar import jobs
 from tillstar.operators.forecast import product_demand_forecast
+from tillstar.operators.segments import customer_rfm_segments
 from tillstar.operators.sketches import (approx_distinct_customers, approx_top_products,
                                          sale_amount_quantiles)
 from tillstar.operators.star import Star
@@ -187,3 +188,48 @@ def test_store_forecast_on_made_up_quarters(spark):
     store, quarters, last, slope, forecast = got[0]
     assert (store, quarters, last) == (1, 3, t0 + 2)
     assert slope == pytest.approx(10.0) and forecast == pytest.approx(40.0)
+
+
+def test_rfm_segments_match_direct_scoring(spark):
+    # Made-up sales: 30 customers with different order counts, amounts and
+    # last purchase days; one customer has a NULL sale amount.
+    rng = random.Random(5)
+    rows, order = [], 0
+    for customer in range(1, 31):
+        for _ in range(rng.randint(1, 6)):
+            order += 1
+            day = 20190101 + rng.randint(0, 27)
+            amount = None if customer == 7 else D(f"{rng.randint(100, 99999) / 100:.2f}")
+            rows.append((order, day, 1, customer, amount))
+    fact = spark.createDataFrame(
+        rows, "order_id long, date_id int, product_id long, customer_id long, "
+              "total_sale decimal(10,2)")
+    days = sorted({r[1] for r in rows})
+    dim_date = spark.createDataFrame(
+        [(d, dt.date(2019, 1, d - 20190100)) for d in days], "date_id int, full_date date")
+    got = {r.customer_id: r for r in customer_rfm_segments(fact, dim_date).collect()}
+    last = max(days) - 20190100
+    per = collections.defaultdict(lambda: {"orders": set(), "money": D("0"), "last": 0})
+    for order_id, day, _, customer, amount in rows:
+        per[customer]["orders"].add(order_id)
+        per[customer]["money"] += amount or D("0")
+        per[customer]["last"] = max(per[customer]["last"], day - 20190100)
+
+    def cuts(values):
+        ordered = sorted(values)
+        return [ordered[max(0, -(-int(q * 100) * len(ordered) // 100) - 1)]
+                for q in (0.2, 0.4, 0.6, 0.8)]
+
+    rec = {c: last - v["last"] for c, v in per.items()}
+    freq = {c: len(v["orders"]) for c, v in per.items()}
+    money = {c: float(v["money"]) if c != 7 else None for c, v in per.items()}
+    r_cuts, f_cuts = cuts(rec.values()), cuts(freq.values())
+    m_cuts = cuts([v for v in money.values() if v is not None])
+    for c in per:
+        row = got[c]
+        assert row.recency_days == rec[c] and row.frequency == freq[c]
+        assert row.r_score == 5 - sum(rec[c] > t for t in r_cuts)
+        assert row.f_score == 1 + sum(freq[c] > t for t in f_cuts)
+        if money[c] is not None:
+            assert row.m_score == 1 + sum(money[c] > t for t in m_cuts)
+        assert row.segment in {"champions", "loyal", "new", "at_risk", "hibernating", "regular"}

@@ -23,6 +23,7 @@ from tillstar.functions.calendar import ntz_literal
 from tillstar.operators import (baskets, checks, cleanse, components, enrich, parse,
                                 profiles, sketches, star, versions)
 from tillstar.operators.forecast import product_demand_forecast
+from tillstar.operators.segments import customer_rfm_segments
 from tillstar.plans import reports, warehouse
 from tillstar.schemas import PRODUCTS
 from tillstar.session import local_path, scratch_path
@@ -332,3 +333,8 @@ def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame
     s = built_star(spark, data_dir)
     return product_demand_forecast(s.fact, s.dim_date)
 
+
+
+def customer_rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = built_star(spark, data_dir)
+    return customer_rfm_segments(s.fact, s.dim_date)
