@@ -173,6 +173,10 @@ def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.late_arrival_profile(Sources(spark, data_dir).txn_feed)
 
 
+def customer_gender_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customer_gender_codes(Sources(spark, data_dir).customer_master)
+
+
 def duplicate_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.duplicate_orders(
         warehouse.staged_enriched(built_warehouse(spark, data_dir)))

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import seconds_between
+from tillstar.functions.text import strip_blanks
+
+# Canonical gender codes by spelling (compared after trimming blanks and
+# lower-casing); any other non-NULL spelling is "U" (unspecified).
+GENDER_CODES = {"male": "M", "m": "M", "female": "F", "f": "F"}
 
 
 def late_arrival_profile(txns: DataFrame, lateness_seconds: int = 86400) -> DataFrame:
@@ -39,3 +44,21 @@ def duplicate_orders(enriched: DataFrame) -> DataFrame:
             .select("order_id", "row_count", "distinct_products", "distinct_times",
                     (F.col("row_count") - F.col("_distinct_rows")).cast("long")
                     .alias("exact_repeats")))
+
+
+def gender_code(gender):
+    """The canonical code of a gender spelling: M, F, U, or NULL for NULL."""
+    folded = F.lower(strip_blanks(gender))
+    expr = F.when(gender.isNull(), F.lit(None).cast("string"))
+    for spelling, code in GENDER_CODES.items():
+        expr = expr.when(folded == spelling, code)
+    return expr.otherwise("U")
+
+
+def customer_gender_codes(customers: DataFrame) -> DataFrame:
+    """Each exact gender spelling of the customer master with its canonical
+    code and the number of customers using it."""
+    return (customers.groupBy("gender")
+            .agg(F.count(F.lit(1)).cast("long").alias("customer_count"))
+            .select(F.col("gender").alias("raw_gender"),
+                    gender_code(F.col("gender")).alias("gender_code"), "customer_count"))
