@@ -20,6 +20,7 @@ from tillstar.operators.sketches import (approx_distinct_customers, approx_top_p
                                          sale_amount_quantiles)
 from tillstar.operators.star import Star
 from tillstar.plans import reports
+from tillstar.session import ensure_checkpoint_dir, scratch_path
 from tillstar.sources.tables import Sources
 
 
@@ -233,3 +234,21 @@ def test_rfm_segments_match_direct_scoring(spark):
         if money[c] is not None:
             assert row.m_score == 1 + sum(money[c] > t for t in m_cuts)
         assert row.segment in {"champions", "loyal", "new", "at_risk", "hibernating", "regular"}
+
+
+def test_enrichment_pushes_filters_and_prunes_columns(spark, sf0001):
+    df = jobs.enriched_sales(Sources(spark, sf0001))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in text.splitlines()
+                if "FileScan parquet" in line and "txn_feed" in line)
+    assert "IsNotNull(order_ts)" in scan and "IsNotNull(customer_id)" in scan
+    assert "received_at" not in scan
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert forbidden not in text
+
+
+def test_scratch_paths_live_under_the_checkpoint_folder(spark):
+    root = ensure_checkpoint_dir(spark)
+    assert root == spark.sparkContext.getCheckpointDir()
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b
