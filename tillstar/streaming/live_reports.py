@@ -1,8 +1,8 @@
 """Reports kept current while sales stream in.
 
-* :func:`stream_store_quarterly_sales` keeps running revenue totals per store
-  name, year and quarter in Spark's state store and rewrites the (small)
-  totals table after every micro-batch.
+* :func:`stream_store_quarterly_sales` keeps running revenue totals per store,
+  year and quarter in Spark's state store and rewrites the (small) totals
+  table after every micro-batch.
 * :func:`stream_sale_outliers` keeps the fact rows by month and, after each
   micro-batch, re-labels every sale of the periods the batch touched, so labels
   follow the same-day mean as late sales arrive.
@@ -43,21 +43,34 @@ def stream_store_quarterly_sales(spark: SparkSession, source_folder: str,
     """Running revenue per (store_name, year, quarter) of sales with a supplier
     and a store; every row counts however late it arrives.
 
-    The state holds one row per store and quarter. After each micro-batch the
-    complete totals replace ``table``, so a replayed batch rewrites the same
-    totals and a restart from ``checkpoint`` neither loses nor double-counts.
+    The state holds one row per store id, store name and quarter: the sum and
+    number of the sales with a supplier, and (through the rows without one)
+    every name the store id carries. After each micro-batch the totals per
+    store id are credited to each of its names, as a join with the store
+    dimension does, and the complete result replaces ``table``; a replayed
+    batch rewrites the same totals and a restart from ``checkpoint`` neither
+    loses nor double-counts.
     """
     sales = _enriched_stream(spark, source_folder, customers, products, max_files_per_trigger)
-    totals = (sales.filter(F.col("supplier_id").isNotNull() & F.col("store_id").isNotNull())
-              .groupBy("store_name", F.year("order_ts").alias("year"),
-                       F.quarter("order_ts").alias("quarter"))
-              .agg(F.sum("total_sale").cast(MONEY_SUM).alias("total_sales")))
+    with_supplier = F.col("supplier_id").isNotNull()
+    state = (sales.filter(F.col("store_id").isNotNull())
+             .groupBy("store_id", "store_name", F.year("order_ts").alias("year"),
+                      F.quarter("order_ts").alias("quarter"))
+             .agg(F.sum(F.when(with_supplier, F.col("total_sale"))).alias("_sum"),
+                  F.count(F.when(with_supplier, F.lit(1))).alias("_fact_rows")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        wh.write(batch.select("store_name", F.col("year").cast("int"),
-                              F.col("quarter").cast("int"), "total_sales"), table)
-
-    return (totals.writeStream.outputMode("complete").foreachBatch(publish)
+        names = batch.select("store_id", "store_name").distinct()
+        per_store = (batch.groupBy("store_id", "year", "quarter")
+                     .agg(F.sum("_sum").alias("_sum"), F.sum("_fact_rows").alias("_fact_rows"))
+                     .filter(F.col("_fact_rows") > 0))
+        totals = (per_store.join(names, "store_id")
+                  .groupBy("store_name", "year", "quarter")
+                  .agg(F.sum("_sum").cast(MONEY_SUM).alias("total_sales")))
+        wh.write(totals.select("store_name", F.col("year").cast("int"),
+                               F.col("quarter").cast("int"), "total_sales"), table)
+
+    return (state.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
