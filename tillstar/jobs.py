@@ -81,7 +81,7 @@ def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     if wh is None or not wh.exists("fact_sales"):
         wh = new_warehouse(spark, "reports")
         warehouse.append_enriched(wh, enriched_sales(Sources(spark, data_dir)), "txn_feed")
-        warehouse.rebuild_warehouse(wh, strict=False)
+        warehouse.rebuild_warehouse(wh, strict=False, with_checks=False)
         _BUILT_STARS[key] = wh
     return wh
 

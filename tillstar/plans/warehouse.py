@@ -231,17 +231,21 @@ def run_checks(enriched: DataFrame, star: Star) -> dict[str, DataFrame]:
 
 
 def rebuild_warehouse(wh: Warehouse, enriched: DataFrame | None = None, strict: bool = True,
-                      partition_fact_by_date: bool = False) -> DataFrame:
+                      partition_fact_by_date: bool = False,
+                      with_checks: bool = True) -> DataFrame:
     """Full refresh: build the six dimensions and the fact from enriched sales,
     check them, then overwrite these seven tables (and the violation tables).
 
     In strict mode any violation raises :class:`WarehouseCheckError` before
     anything is written. The seven writes are separate commits, not one
-    atomic swap. Returns the fact rows.
+    atomic swap. ``with_checks=False`` (non-strict only) skips the checks and
+    their tables, for a star that only serves reports. Returns the fact rows.
     """
+    if strict and not with_checks:
+        raise ValueError("a strict rebuild always runs its checks")
     enriched = staged_enriched(wh) if enriched is None else enriched.select(*ENRICHED_COLUMNS)
     star = build_star(enriched)
-    checks = run_checks(enriched, star)
+    checks = run_checks(enriched, star) if with_checks else {}
     if strict:
         with ThreadPoolExecutor(max_workers=len(checks)) as pool:
             found = {name: pool.submit(lambda df: df.limit(1).count(), df)
