@@ -1,15 +1,19 @@
-"""Feed line rules against a direct Python statement of the same rules, on
-lines built from dirty fragments (signs, padding, quotes, decimals, huge
-numbers, bad dates, tabs, trailing separators, carriage returns)."""
+"""Feed line rules and price cleaning against a direct Python statement of
+the same rules, on inputs built from dirty fragments (signs, padding, quotes,
+decimals, huge numbers, bad dates, tabs, trailing separators, carriage
+returns, dollar signs)."""
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tillstar.functions.text import clean_price
 from tillstar.operators.parse import classify_feed_lines
 from tillstar.schemas import FEED_LINES
 
@@ -101,3 +105,22 @@ def test_classification_matches_the_rules(spark, lines):
            classify_feed_lines(spark.createDataFrame(rows, FEED_LINES)).collect()}
     for line_no, line in ((r[1], r[2]) for r in rows):
         assert got[line_no] == expected_outcome(line_no, line), repr(line)
+
+
+prices = st.builds(
+    lambda whole, frac, pre, post, a, b: f"{a}{pre}{whole}{frac}{post}{b}",
+    st.integers(0, 9_999_999).map(str),
+    st.sampled_from(["", ".5", ".25", ".99", ".125", ".005"]),
+    st.sampled_from(["", "$", "$$"]), st.sampled_from(["", "$"]),
+    st.sampled_from(["", " ", "\t", " \t"]), st.sampled_from(["", " ", "\r", "  "]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(prices, min_size=20, max_size=60))
+def test_price_cleaning_matches_decimal_rounding(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, price string")
+    got = {r.i: r.p for r in df.select("i", clean_price(F.col("price")).alias("p")).collect()}
+    for i, text in enumerate(texts):
+        expected = Decimal(_strip(text.replace("$", ""))).quantize(Decimal("0.01"),
+                                                                  rounding=ROUND_HALF_UP)
+        assert got[i] == expected, repr(text)
