@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.bpe import read_rank_file, round_trip_digests
+from tillstar.llm.decontaminate import find_leaks
+from tillstar.llm.licences import find_licences
+from tillstar.llm.personal import find_personal_data
 from tillstar.llm.quality import measure_quality
 
 
@@ -26,3 +29,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE token counts and round-trip digests of every document."""
     return round_trip_digests(read_table(spark, data_dir, "documents"), read_rank_file())
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers of every document."""
+    return find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document and notices recognised in it."""
+    return find_licences(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it carries."""
+    return find_leaks(read_table(spark, data_dir, "documents"),
+                      read_table(spark, data_dir, "benchmark"))

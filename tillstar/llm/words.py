@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -103,12 +104,9 @@ def map_rows(df: DataFrame, columns: list[str], schema: str,
     """
     spark = df.sparkSession
     target = spark.createDataFrame([], schema).schema
+    arrow = to_arrow_schema(target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        arrow = to_arrow_schema(target, timezone="UTC")
-
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 yield from zip(*(c.to_pylist() for c in batch.columns))
