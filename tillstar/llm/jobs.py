@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.llm.bpe import read_rank_file, round_trip_digests
 from tillstar.llm.decontaminate import find_leaks
 from tillstar.llm.licences import find_licences
+from tillstar.llm.near_duplicates import find_near_duplicates
 from tillstar.llm.personal import find_personal_data
 from tillstar.llm.quality import measure_quality
 
@@ -45,3 +46,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it carries."""
     return find_leaks(read_table(spark, data_dir, "documents"),
                       read_table(spark, data_dir, "benchmark"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
