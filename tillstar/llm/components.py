@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     left, right = (F.col(c) for c in edges.columns)
     edges = (edges.where(left != right)
-             .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).distinct())
+             .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).distinct()
+             .checkpoint())
     before = None
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()

@@ -9,13 +9,16 @@ unless its docstring says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.llm.archives import read_archives, write_archives
 from tillstar.llm.bpe import read_rank_file, round_trip_digests
 from tillstar.llm.decontaminate import find_leaks
 from tillstar.llm.licences import find_licences
 from tillstar.llm.near_duplicates import find_near_duplicates
 from tillstar.llm.personal import find_personal_data
 from tillstar.llm.quality import measure_quality
+from tillstar.session import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    path = scratch_path(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    found = read_archives(spark, path).where("gap_reason IS NULL")
+    number = r"([0-9-]+)>"
+    return found.select(
+        F.expr(f"try_cast(regexp_extract(record_id, r'{number}', 1) AS long)").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.expr(f"try_cast(regexp_extract(refers_to, r'{number}', 1) AS long)").alias("refers_to"))
