@@ -15,6 +15,7 @@ from tillstar.llm.archives import read_archives, write_archives
 from tillstar.llm.bpe import read_rank_file, round_trip_digests
 from tillstar.llm.decontaminate import find_leaks
 from tillstar.llm.licences import find_licences
+from tillstar.llm.main_text import extract_main_text
 from tillstar.llm.near_duplicates import find_near_duplicates
 from tillstar.llm.personal import find_personal_data
 from tillstar.llm.quality import measure_quality
@@ -66,3 +67,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"try_cast(regexp_extract(record_id, r'{number}', 1) AS long)").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
         F.expr(f"try_cast(regexp_extract(refers_to, r'{number}', 1) AS long)").alias("refers_to"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page, without menus, notices and comments."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))

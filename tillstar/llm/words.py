@@ -126,3 +126,19 @@ def map_rows(df: DataFrame, columns: list[str], schema: str,
             yield flush(block)
 
     return df.select(*(df[c] for c in columns)).mapInArrow(run, target)
+
+
+def map_arrays(df: DataFrame, columns: list[str], schema: str,
+               function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]) -> DataFrame:
+    """Like ``map_rows``, for functions that take batches and yield columns as arrays."""
+    target = df.sparkSession.createDataFrame([], schema).schema
+    arrow = to_arrow_schema(target)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in function(batches):
+            for at in range(0, len(found[0]), 100_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c[at:at + 100_000], f.type) for c, f in zip(found, arrow)],
+                    schema=arrow)
+
+    return df.select(*(df[c] for c in columns)).mapInArrow(run, target)
