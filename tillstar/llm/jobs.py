@@ -17,6 +17,7 @@ from tillstar.llm.decontaminate import find_leaks
 from tillstar.llm.licences import find_licences
 from tillstar.llm.main_text import extract_main_text
 from tillstar.llm.near_duplicates import find_near_duplicates
+from tillstar.llm.ngrams import score, train
 from tillstar.llm.personal import find_personal_data
 from tillstar.llm.quality import measure_quality
 from tillstar.session import scratch_path
@@ -72,3 +73,12 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page, without menus, notices and comments."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents; one in seven is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2,
+                          F.lit(False))
+    scored = score(docs, train(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
