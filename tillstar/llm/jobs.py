@@ -20,6 +20,7 @@ from tillstar.llm.near_duplicates import find_near_duplicates
 from tillstar.llm.ngrams import score, train
 from tillstar.llm.personal import find_personal_data
 from tillstar.llm.quality import measure_quality
+from tillstar.llm.repeats import remove_repeats
 from tillstar.session import scratch_path
 
 
@@ -82,3 +83,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(False))
     scored = score(docs, train(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
