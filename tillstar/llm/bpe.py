@@ -158,16 +158,16 @@ def _encoded(rows: Iterator[tuple], content: bytes) -> Iterator[tuple]:
 
 
 def encode_documents(docs: DataFrame, content: bytes, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """Token ids of every document, with the characters each token covers."""
+                     text_col: str = "text", offsets: bool = True) -> DataFrame:
+    """Token ids of every document, by default with the characters each token covers."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(rows: Iterator[tuple]) -> Iterable[tuple]:
         for key, text, ids in _encoded(rows, content):
-            yield key, ids, *_coder(content).offsets(text, ids)
+            yield key, ids, *(_coder(content).offsets(text, ids) if offsets else ())
 
-    return map_rows(docs, [id_col, text_col], f"`{id_col}` {kind}, ids array<int>, "
-                    "starts array<int>, ends array<int>", encode)
+    return map_rows(docs, [id_col, text_col], f"`{id_col}` {kind}, ids array<int>"
+                    + ", starts array<int>, ends array<int>" * offsets, encode)
 
 
 def decode_documents(encoded: DataFrame, content: bytes, id_col: str = "doc_id",
