@@ -3,9 +3,9 @@
 Documents and benchmark items are reduced to templates: lower-case words
 without punctuation, with numbers, names (capitalised inside a sentence) and
 units replaced by typed placeholders. Windows of a template are joined by hash.
-Matching windows must also use their placeholders alike: where the item repeats
-a value, the document repeats one, and where the item's values differ, so do
-the document's. A document leaks an item when the matched windows cover enough
+The windows that match in line must also use their placeholders alike: where the
+item repeats a value, the document repeats one, and where the item's values
+differ, so do the document's. A document leaks an item when the matched windows cover enough
 of the item.
 
 Before the join, a fixed-size bitmap of the benchmark's hashes drops nearly all
@@ -126,14 +126,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     found = map_rows(docs, [id_col, text_col], f"`{id_col}` {kind}, size int, code long, "
                      "doc_place int, doc_values array<long>", cut)
-    used_alike = F.expr(
-        "size(array_distinct(arrays_zip(doc_values, item_values))) = size(array_distinct(doc_values))"
-        " AND size(array_distinct(doc_values)) = size(array_distinct(item_values))")
-    return (found.join(cut_items, ["code", "size"]).where(used_alike)
-            .groupBy(id_col, item_col, "n_windows", "item_place")
-            .agg(F.min("doc_place").alias("place"))
+    matched = (found.join(cut_items, ["code", "size"])
+               .groupBy(id_col, item_col, "n_windows",
+                        (F.col("doc_place") - F.col("item_place")).alias("shift"))
+               .agg(F.collect_set("item_place").alias("places"), F.min("doc_place").alias("first"),
+                    F.array_distinct(F.flatten(F.collect_set(
+                        F.arrays_zip("doc_values", "item_values")))).alias("pairs")))
+    used_alike = F.expr("size(pairs) = size(array_distinct(pairs.doc_values))"
+                        " AND size(pairs) = size(array_distinct(pairs.item_values))")
+    return (matched.where(used_alike)
+            .select(id_col, item_col, "n_windows", "first", F.explode("places").alias("place"))
             .groupBy(id_col, item_col, "n_windows")
-            .agg(F.count("*").alias("n_matched"), F.min("place").alias("first_word"))
+            .agg(F.count_distinct("place").alias("n_matched"), F.min("first").alias("first_word"))
             .withColumn("share", F.col("n_matched") / F.col("n_windows"))
             .where(F.col("share") >= min_share))
 

@@ -83,11 +83,14 @@ def word_frequencies(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
 
 
 def positional_index(frequencies: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
-    """Notice number and place in the notice of each notice's rarest words."""
+    """Notice number and place in the notice of each notice's rarest words.
+
+    Words that no document contains come last, since they can find nothing.
+    """
     index: dict[str, list[tuple[int, int]]] = {}
     for number, (_, _, notice) in enumerate(NOTICES):
         words = notice.split()
-        idf = {word: -math.log1p(frequencies.get(word, 0)) for word in words}
+        idf = {word: -math.log(frequencies.get(word) or math.inf) for word in words}
         places = sorted(range(len(words)), key=lambda p: (-idf[words[p]], p))[:RARE_WORDS]
         for place in places:
             index.setdefault(words[place], []).append((number, place))
