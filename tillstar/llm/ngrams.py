@@ -41,8 +41,8 @@ END = mix(np.full(1, 0xE0D, np.uint64))[0]
 DISCOUNT = 0.75
 MIN_PAIR_COUNT = 2
 #: About the most words of a shard, and of a block of documents in a task.
-SHARD_WORDS = 1 << 20
-BLOCK_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 19
 _STEP = 2.0 ** -12  # of stored log10 probabilities
 _PLACE_BITS = 21  # of a word number, for its place in the shard; the rest is the shard
 
