@@ -142,9 +142,10 @@ def test_demand_forecast_matches_direct_computation(star):
         dow = (day.isoweekday() % 7) + 1
         wf = (mine[mine.dow == dow].quantity.sum() / dow_days[dow]) / per_day if total else 0.0
         mf_target = mine[mine.month == day.month].quantity.sum() / month_days[day.month] / per_day
-        mf_base = mine[mine.month == hi.month].quantity.sum() / month_days[hi.month] / per_day
+        mf = {m: mine[mine.month == m].quantity.sum() / n / per_day for m, n in month_days.items()}
+        mf_base = sum(mf[d.month] for d in calendar if d >= start) / 91.0
         ratio = mf_target / mf_base if mf_base > 0 else 1.0
-        assert value == pytest.approx(level * wf * ratio, rel=1e-9, abs=1e-9)
+        assert value == pytest.approx(max(0.0, level * wf * ratio), rel=1e-9, abs=1e-9)
 
 
 def plan_text(df) -> str:

@@ -15,7 +15,7 @@ from tillstar.operators.enrich import enrich_transactions
 from tillstar.operators.versions import asof_enrich_transactions, product_versions
 from tillstar.plans import reports
 from tillstar.plans.warehouse import enrich_feed_lines
-from tillstar.schemas import RAW_PRODUCTS, TXN_FEED
+from tillstar.schemas import CUSTOMERS, PRODUCTS, RAW_PRODUCTS, TXN_FEED
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.tables import Sources
 from tillstar.streaming import enrich_streams, live_reports
@@ -45,27 +45,28 @@ def src(spark, sf0001):
 
 @pytest.mark.parametrize("files,per_batch", [(1, 1), (3, 1), (5, 2)])
 def test_typed_stream_equals_batch(spark, src, tmp_dir, files, per_batch):
-    folder, sink = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out")
+    folder, wh = os.path.join(tmp_dir, "in"), new_wh(spark, tmp_dir, "typed")
     split_feed(src, folder, files)
     drain(enrich_streams.stream_enrich_transactions(
-        spark, folder, src.customer_master, jobs.cleaned_products(src), sink,
+        spark, folder, src.customer_master, jobs.cleaned_products(src), wh,
         os.path.join(tmp_dir, "cp"), per_batch))
-    assert spark_rows(spark.read.parquet(sink)) == spark_rows(jobs.enriched_sales(src))
+    assert spark_rows(wh.table("enriched_sales").drop("load_id")) == spark_rows(jobs.enriched_sales(src))
 
 
 def test_typed_stream_restart_adds_only_new_files(spark, src, tmp_dir):
-    folder, sink, cp = (os.path.join(tmp_dir, n) for n in ("in", "out", "cp"))
+    folder, cp = (os.path.join(tmp_dir, n) for n in ("in", "cp"))
+    wh = new_wh(spark, tmp_dir, "restart")
     early = src.txn_feed.filter(F.col("received_at") < F.lit("2019-06-01").cast("timestamp_ntz"))
     late = src.txn_feed.filter(F.col("received_at") >= F.lit("2019-06-01").cast("timestamp_ntz"))
     early.repartition(2).write.mode("append").parquet(folder)
-    args = (spark, folder, src.customer_master, jobs.cleaned_products(src), sink, cp, 1)
+    args = (spark, folder, src.customer_master, jobs.cleaned_products(src), wh, cp, 1)
     drain(enrich_streams.stream_enrich_transactions(*args))
     drain(enrich_streams.stream_enrich_transactions(*args))
     early_rows = enrich_transactions(early, src.customer_master, jobs.cleaned_products(src))
-    assert spark_rows(spark.read.parquet(sink)) == spark_rows(early_rows)
+    assert spark_rows(wh.table("enriched_sales").drop("load_id")) == spark_rows(early_rows)
     late.repartition(2).write.mode("append").parquet(folder)
     drain(enrich_streams.stream_enrich_transactions(*args))
-    assert spark_rows(spark.read.parquet(sink)) == spark_rows(jobs.enriched_sales(src))
+    assert spark_rows(wh.table("enriched_sales").drop("load_id")) == spark_rows(jobs.enriched_sales(src))
 
 
 def write_feed(folder, src):
@@ -193,3 +194,35 @@ def test_hourly_windows_equal_batch_hours_when_nothing_is_late(spark, src, tmp_d
         F.count(F.lit(1)).alias("sale_lines"))
     got = live_reports.current_hourly_store_revenue(wh).drop("window_end")
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_hourly_windows_and_late_sales_hold_every_sale(spark, src, tmp_dir):
+    folder = os.path.join(tmp_dir, "in")
+    split_feed(src, folder, 4)
+    wh = new_wh(spark, tmp_dir, "late")
+    drain(live_reports.stream_hourly_store_revenue(
+        spark, folder, src.customer_master, jobs.cleaned_products(src), wh,
+        os.path.join(tmp_dir, "cp"), max_files_per_trigger=1))
+    late = wh.table("late_store_sales")
+    kept = live_reports.current_hourly_store_revenue(wh)
+    total = F.coalesce(F.sum("total_sale"), F.lit(0))
+    sales = jobs.enriched_sales(src).filter(F.col("store_id").isNotNull())
+    assert late.count() > 0
+    assert kept.agg(F.sum("sale_lines")).first()[0] + late.count() == sales.count()
+    assert (kept.agg(F.sum("total_sales")).first()[0] + late.agg(total).first()[0]
+            == sales.agg(total).first()[0])
+
+
+def test_feed_stream_without_rejects(spark, tmp_dir):
+    # A made-up feed file without a faulty line.
+    folder = os.path.join(tmp_dir, "feed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as file:
+        file.write("order_id,order_ts,product_id,quantity,customer_id,time_id\n"
+                   "1,2019-01-05 10:00:00,10,1,1,1\n")
+    wh = new_wh(spark, tmp_dir, "clean")
+    customers = spark.createDataFrame([(1, "Ada", "Female")], CUSTOMERS)
+    products = spark.createDataFrame([(10, "Kettle", None, 1, "Acme", 1, "North")], PRODUCTS)
+    drain(enrich_streams.stream_enrich_feed(spark, folder, customers, products, wh,
+                                            os.path.join(tmp_dir, "cp")))
+    assert wh.table("enriched_sales").count() == 1 and wh.table("feed_rejects").count() == 0

@@ -18,6 +18,7 @@ from tillstar.plans import warehouse
 from tillstar.schemas import CUSTOMERS, ENRICHED_SALES, PRODUCTS, TXN_FEED
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import write_master_csv
+from tillstar.sources.feed_files import read_feed_files
 from tillstar.sources.tables import Sources
 from tests.conftest import spark_rows
 
@@ -209,3 +210,85 @@ def test_load_from_files(spark, tmp_dir, sf0001):
                          os.path.join(tmp_dir, "wh2")),
         src.product_master, src.customer_master, src.feed_lines)
     assert spark_rows(fact) == spark_rows(expected)
+
+
+def feed(spark, *files):
+    """Made-up feed files: a header and one sale for each order id."""
+    rows = []
+    for name, orders in files:
+        rows.append((name, 1, "order_id,order_ts,product_id,quantity,customer_id,time_id"))
+        rows += [(name, i + 2, f"{order},2019-01-05 10:00:00,10,1,1,{order}")
+                 for i, order in enumerate(orders)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+@pytest.fixture()
+def masters(spark):
+    return (spark.createDataFrame([(1, "Ada", "Female")], CUSTOMERS),
+            spark.createDataFrame([(10, "Kettle", D("10.00"), 1, "Acme", 1, "North")], PRODUCTS))
+
+
+def orders_of(df):
+    return sorted(r.order_id for r in df.select("order_id").collect())
+
+
+def test_feed_without_rejects_loads(spark, wh, masters):
+    warehouse.ingest_feed(wh, feed(spark, ("a.csv", [1, 2])), *masters)
+    assert orders_of(wh.table("enriched_sales")) == [1, 2]
+    assert wh.table("feed_rejects").count() == 0
+
+
+def test_failed_load_and_a_new_file_give_each_row_once(spark, wh, masters, monkeypatch):
+    write = Warehouse.write
+
+    def fail_at_the_ledger(self, df, table, *args, **options):
+        if table == "loaded_feed_files":
+            raise RuntimeError("lost")
+        write(self, df, table, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", fail_at_the_ledger)
+    with pytest.raises(RuntimeError):
+        warehouse.ingest_feed(wh, feed(spark, ("a.csv", [1, 2])), *masters)
+    monkeypatch.undo()
+    warehouse.ingest_feed(wh, feed(spark, ("a.csv", [1, 2]), ("b.csv", [3])), *masters)
+    assert orders_of(wh.table("enriched_sales")) == [1, 2, 3]
+    assert wh.table("feed_reconciliation").count() == 2
+
+
+def test_load_replaced_by_an_empty_one_leaves_no_rows(spark, wh):
+    enriched = spark.createDataFrame([enriched_row(1)], ENRICHED_SALES)
+    warehouse.append_enriched(wh, enriched, "x")
+    warehouse.append_enriched(wh, enriched, "y")
+    warehouse.append_enriched(wh, enriched.limit(0), "x")
+    assert [r.load_id for r in wh.table("enriched_sales").collect()] == ["y"]
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_incremental_batch_shows_up_and_survives_a_rebuild(spark, wh, by_date):
+    first, second = (spark.createDataFrame([enriched_row(i)], ENRICHED_SALES) for i in (1, 2))
+    warehouse.append_enriched(wh, first, "first")
+    warehouse.rebuild_warehouse(wh, strict=False, partition_fact_by_date=by_date)
+    assert orders_of(warehouse.incremental_star_load(wh, second, "b")) == [1, 2]
+    assert orders_of(warehouse.rebuild_warehouse(wh, strict=False,
+                                                 partition_fact_by_date=by_date)) == [1, 2]
+    assert orders_of(warehouse.incremental_star_load(wh, second, "b")) == [1, 2]
+
+
+def test_checks_are_written_before_the_star_changes(spark, wh, monkeypatch):
+    written = []
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda self, df, table, *args, **options: (
+        written.append(table), write(self, df, table, *args, **options)))
+    enriched = spark.createDataFrame([enriched_row(1)], ENRICHED_SALES)
+    warehouse.rebuild_warehouse(wh, enriched, strict=False)
+    assert {name.split("_")[0] for name in written[:3]} == {"violations"}
+    assert sorted(written[3:]) == sorted(STAR_TABLES)
+
+
+def test_feed_file_names_keep_their_blanks(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "feed", "new files")
+    os.makedirs(path)
+    with open(os.path.join(path, "a b+c%.csv"), "w") as file:
+        file.write("header\nline\n")
+    lines = read_feed_files(spark, os.path.join(tmp_dir, "feed")).collect()
+    assert {r.file_name for r in lines} == {"new files/a b+c%.csv"}

@@ -30,12 +30,6 @@ def date_key(ts: Column) -> Column:
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
 
 
-def date_from_key(key: Column) -> Column:
-    """The DATE of a ``yyyyMMdd`` key."""
-    return F.make_date((key / 10000).cast("int"),
-                       ((key / 100).cast("int") % 100), key % 100)
-
-
 def sunday_week(d: Column) -> Column:
     """Week of the year with weeks starting on Sunday, 0 to 53.
 
@@ -55,11 +49,6 @@ def quarter_index(year: Column, quarter: Column) -> Column:
     return (year * 4 + quarter - 1).cast("int")
 
 
-def month_index(year: Column, month: Column) -> Column:
-    """Months counted continuously: year * 12 + month - 1."""
-    return (year * 12 + month - 1).cast("int")
-
-
 def day_type(day_of_week: Column) -> Column:
     """``Weekend`` for Saturday and Sunday, else ``Weekday``."""
     return F.when(day_of_week.isin(*WEEKEND_DAYS), "Weekend").otherwise("Weekday")

@@ -13,7 +13,6 @@ reports run against a warehouse rather than against raw inputs.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from tillstar.operators.forecast import product_demand_forecast
 from tillstar.operators.segments import customer_rfm_segments
 from tillstar.plans import reports, warehouse
 from tillstar.schemas import PRODUCTS
-from tillstar.session import local_path, scratch_path
+from tillstar.session import scratch_path
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import read_master_csv, write_master_csv
 from tillstar.sources.tables import INPUT_COLUMNS, Sources
@@ -57,26 +56,30 @@ def star_of(src: Sources) -> star.Star:
 _BUILT_STARS: dict[tuple, Warehouse] = {}
 
 
-def _input_stamp(data_dir: str):
-    """Modification times of a local folder's input tables; None elsewhere."""
-    if "://" in data_dir and not data_dir.startswith("file:"):
-        return None
-    folder = local_path(data_dir)
-    if not os.path.isdir(folder):
-        return None
-    return tuple(os.stat(p).st_mtime_ns if os.path.exists(p) else None
-                 for p in (os.path.join(folder, f"{name}.parquet")
-                           for name in sorted(INPUT_COLUMNS)))
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Sizes and times of the input tables' files, on any storage Spark reads."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    stamps = []
+    for name in sorted(INPUT_COLUMNS):
+        path = path_of(f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(hadoop)
+        if not files.exists(path):
+            stamps.append(None)
+            continue
+        listed = files.listStatus(path)
+        stamps.append(tuple((f.getPath().getName(), f.getLen(), f.getModificationTime())
+                            for f in listed))
+    return tuple(stamps)
 
 
 def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse holding the star of a non-strict rebuild over ``data_dir``.
 
     It is built once per session and input folder and reused by every report,
-    check and dimension job; a local folder is rebuilt when one of its input
-    files changes (other storage is taken as unchanged within a session).
+    check and dimension job, until one of the input files changes.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_stamp(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_stamp(spark, data_dir))
     wh = _BUILT_STARS.get(key)
     if wh is None or not wh.exists("fact_sales"):
         wh = new_warehouse(spark, "reports")
@@ -262,10 +265,6 @@ def check_primary_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                      warehouse.star_from_tables(wh))
 
 
-def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_foreign_keys(built_star(spark, data_dir))
-
-
 def check_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_columns(warehouse.staged_enriched(built_warehouse(spark, data_dir)))
 

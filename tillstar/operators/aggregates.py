@@ -49,10 +49,19 @@ def rollup_by(df: DataFrame, hierarchy: list[str], measure: str = "total_sale",
 
     ``grouping_level`` counts the rolled-up keys (0 for full detail), which
     tells a subtotal from a NULL key in the data. No input rows, no output.
+    Rows are first summed at full detail, so that only those sums are multiplied.
     """
     level = sum((F.grouping(k) for k in hierarchy), F.lit(0)).cast("int")
-    return df.rollup(*hierarchy).agg(level.alias("grouping_level"),
-                                     money_sum(F.col(measure)).alias(alias))
+    detail = df.groupBy(*hierarchy).agg(F.sum(measure).alias(alias))
+    return detail.rollup(*hierarchy).agg(level.alias("grouping_level"),
+                                         money_sum(F.col(alias)).alias(alias))
+
+
+def sort_report(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows in order of ``keys``; a leading ``-`` sorts a key downwards. NULLs
+    count as the smallest value: first upwards, last downwards."""
+    return df.orderBy(*(F.desc_nulls_last(key[1:]) if key.startswith("-")
+                        else F.asc_nulls_first(key) for key in keys))
 
 
 def previous_period(totals: DataFrame, keys: list[str], period: list[str], measure: str,

@@ -102,12 +102,3 @@ def check_columns(enriched: DataFrame) -> DataFrame:
     broken = enriched.select("order_id", F.explode(F.array_compact(F.array(*candidates)))
                              .alias("v"))
     return broken.select("order_id", "v.column_name", "v.rule", "v.value")
-
-
-def count_violations(enriched: DataFrame, star: Star) -> dict[str, int]:
-    """Number of violations found by each check (runs three small jobs)."""
-    return {
-        "primary_keys": check_primary_keys(enriched, star).count(),
-        "foreign_keys": check_foreign_keys(star).count(),
-        "columns": check_columns(enriched).count(),
-    }

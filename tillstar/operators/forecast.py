@@ -4,8 +4,9 @@ Daily demand per product and store is a recent level (mean units per day over
 the last ``history_days``) scaled by two multiplicative profiles of the
 product, both estimated over the whole history as "mean units on such a day /
 mean units per day": one per weekday, and one per calendar month, applied as
-the ratio of the target month to the month the level was measured in. Days
-without sales count as zero-demand days.
+the ratio of the target month to the mean over the days the level was measured
+on. Days without sales count as zero-demand days. Returns can outweigh sales in
+the history; a forecast is never below zero.
 """
 
 from __future__ import annotations
@@ -51,18 +52,18 @@ def product_demand_forecast(fact: DataFrame, dim_date: DataFrame, horizon_days:
              .withColumn("weekday", F.dayofweek("full_date"))
              .withColumn("month", F.month("full_date")))
     window_start = hi - dt.timedelta(days=history_days - 1)
-    level = (units.filter(F.col("full_date") >= F.lit(window_start))
-             .groupBy("product_id", "store_id")
-             .agg((F.sum("units") / F.lit(float(history_days))).alias("level")))
-    pairs = units.select("product_id", "store_id").distinct()
+    recent = F.col("full_date") >= F.lit(window_start)
+    levels = units.groupBy("product_id", "store_id").agg(
+        (F.sum(F.when(recent, F.col("units")).otherwise(0.0)) / float(history_days)).alias("level"))
     weekday = _profile(units, calendar, "weekday", total_days)
     month = _profile(units, calendar, "month", total_days)
-    base_month = (month.filter(F.col("month") == hi.month)
-                  .select("product_id", F.col("factor").alias("_base")))
+    recent_days = calendar.filter(recent).groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
+    base = (month.join(recent_days, "month").groupBy("product_id")
+            .agg((F.sum(F.col("factor") * F.col("_n"))
+                  / float(min(history_days, total_days))).alias("_base")))
     first_day = hi + dt.timedelta(days=1)
     last_day = hi + dt.timedelta(days=horizon_days)
-    horizon = (pairs.join(level, ["product_id", "store_id"], "left")
-               .join(base_month, "product_id", "left")
+    horizon = (levels.join(base, "product_id", "left")
                .withColumn("forecast_date",
                            F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
                .withColumn("weekday", F.dayofweek("forecast_date"))
@@ -72,7 +73,6 @@ def product_demand_forecast(fact: DataFrame, dim_date: DataFrame, horizon_days:
                .join(month.withColumnRenamed("factor", "_mf"), ["product_id", "month"], "left"))
     ratio = F.when(F.col("_base") > 0, F.coalesce(F.col("_mf"), F.lit(0.0)) / F.col("_base")) \
         .otherwise(F.lit(1.0))
-    forecast = (F.coalesce(F.col("level"), F.lit(0.0)) * F.coalesce(F.col("_wf"), F.lit(0.0))
-                * ratio)
+    forecast = F.greatest(F.lit(0.0), F.col("level") * F.coalesce(F.col("_wf"), F.lit(0.0)) * ratio)
     return per_day.select("product_id", "store_id", "forecast_date",
                           forecast.alias("forecast_units"))

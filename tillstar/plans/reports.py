@@ -229,11 +229,16 @@ def store_quarterly_sales(star: Star) -> DataFrame:
 
 STORE_QUARTERLY_SALES_VIEW = """
 CREATE OR REPLACE VIEW {database}.store_quarterly_sales AS
-SELECT st.store_name, d.year, d.quarter, CAST(SUM(f.total_sale) AS DECIMAL(20,2)) AS total_sales
-FROM {database}.fact_sales f
-JOIN {database}.dim_store st ON f.store_id = st.store_id
-JOIN {database}.dim_date d ON f.date_id = d.date_id
-GROUP BY st.store_name, d.year, d.quarter
+WITH store_days AS (
+  SELECT store_id, date_id, SUM(total_sale) AS day_sales
+  FROM {database}.fact_sales
+  WHERE store_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT store_name, year, quarter, CAST(SUM(day_sales) AS DECIMAL(20, 2)) AS total_sales
+FROM store_days NATURAL JOIN {database}.dim_store
+INNER JOIN {database}.dim_date USING (date_id)
+GROUP BY ALL
 """
 
 

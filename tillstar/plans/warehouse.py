@@ -1,17 +1,19 @@
 """Warehouse jobs: staging, feed ingestion, full and incremental star loads.
 
 Replay safety. Enriched sales and the fact are partitioned by ``load_id``;
-each load overwrites only its own partition (dynamic partition overwrite), so a
-load that failed half-way and is run again replaces what it wrote instead of
-adding to it. Ledgers record finished loads (feed files, incremental batches)
-and are written last, so a replay after a failure repeats the load and a
-replay after success is recognised and skipped.
+each load replaces only its own partition, so a load that failed half-way and is
+run again replaces what it wrote instead of adding to it. Ledgers record finished
+loads (feed files, incremental batches) and are written last, so a replay after a
+failure repeats the load and a replay after success is recognised and skipped. A
+feed load is also noted before it writes: if it fails and more files have come by
+the next run, what it left is emptied first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,14 @@ from tillstar.operators.star import STAR_TABLES, Star, build_star
 from tillstar.plans.reports import define_store_quarterly_sales_view
 from tillstar.schemas import (CUSTOMERS, ENRICHED_COLUMNS, ENRICHED_SALES, FACT_COLUMNS,
                               PRODUCT_COLUMNS, RAW_PRODUCTS)
+from tillstar.session import scratch_path
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import read_master_csv, write_master_csv
 from tillstar.sources.feed_files import read_feed_files
 
 LOAD_ID = "load_id"
 ENRICHED_TABLE = "enriched_sales"
+STARTED_LOADS = "started_feed_loads"
 STAGED_ENRICHED = T.StructType(ENRICHED_SALES.fields + [T.StructField(LOAD_ID, T.StringType())])
 
 
@@ -44,21 +48,16 @@ class WarehouseCheckError(RuntimeError):
         self.counts = counts
 
 
-def write_tables(wh: Warehouse, tables: dict[str, tuple[DataFrame, dict]],
-                 parallelism: int = 8) -> None:
-    """Write independent tables concurrently.
+def run_together(jobs: list[Callable[[], object]], parallelism: int = 8) -> list:
+    """Run independent Spark jobs side by side and return their results.
 
-    Each write is its own Spark job; submitting them from several threads lets
-    the scheduler run them side by side on the same executors instead of one
-    after another. Any failure is raised after all writes have finished.
+    Submitting them from several threads lets the scheduler run them on the same
+    executors at once. Any failure is raised after all have finished.
     """
-    if not tables:
-        return
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
-        futures = [pool.submit(wh.write, df, name, **options)
-                   for name, (df, options) in tables.items()]
-        for future in futures:
-            future.result()
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        return [future.result() for future in [pool.submit(job) for job in jobs]]
 
 
 # ---------------------------------------------------------------- staging
@@ -95,9 +94,7 @@ def write_cleaned_master(wh: Warehouse, raw_products: DataFrame, files: int | No
 def append_enriched(wh: Warehouse, enriched: DataFrame, load_id: str) -> None:
     """Write one load of enriched rows into its own ``enriched_sales`` partition,
     replacing whatever an earlier attempt of the same load wrote."""
-    wh.write(enriched.select(*ENRICHED_COLUMNS).withColumn(LOAD_ID, F.lit(load_id)),
-             ENRICHED_TABLE, mode="overwrite", partition_by=[LOAD_ID],
-             replace_partitions=True)
+    wh.write_partition(enriched.select(*ENRICHED_COLUMNS), ENRICHED_TABLE, LOAD_ID, load_id)
 
 
 def staged_enriched(wh: Warehouse) -> DataFrame:
@@ -174,6 +171,23 @@ def load_fingerprint(file_names: DataFrame) -> str | None:
     return f"feed-{row['n']}-{abs(int(row['h'])) % (10 ** 15):015d}"
 
 
+def empty_unfinished_loads(wh: Warehouse, ledger: str, outputs: tuple[str, ...]) -> None:
+    """Empty the partitions of loads that were started and never finished.
+
+    Normally there is none, or one that failed; only their ids reach the driver.
+    """
+    if not wh.exists(STARTED_LOADS):
+        return
+    started = wh.table(STARTED_LOADS).select(LOAD_ID).distinct()
+    if wh.exists(ledger):
+        started = started.join(wh.table(ledger).select(LOAD_ID), LOAD_ID, "left_anti")
+    for row in started.collect():
+        for name in outputs:
+            if wh.exists(name):
+                columns = T.StructType([f for f in wh.table(name).schema if f.name != LOAD_ID])
+                wh.write_partition(wh.spark.createDataFrame([], columns), name, LOAD_ID, row[0])
+
+
 def ingest_feed(wh: Warehouse, lines: DataFrame, customers: DataFrame,
                 products: DataFrame) -> DataFrame:
     """Enrich the lines of every feed file not loaded before and append them.
@@ -184,31 +198,28 @@ def ingest_feed(wh: Warehouse, lines: DataFrame, customers: DataFrame,
     this load (empty when every file was loaded before).
     """
     ledger = "loaded_feed_files"
+    outputs = ("feed_rejects", "feed_reconciliation", ENRICHED_TABLE)
+    empty_unfinished_loads(wh, ledger, outputs)
     if wh.exists(ledger):
         lines = lines.join(wh.table(ledger).select("file_name"), "file_name", "left_anti")
     new_files = lines.select("file_name").distinct()
     load_id = load_fingerprint(new_files)
     if load_id is None:
         return staged_enriched(wh).limit(0)
+    spark = lines.sparkSession
+    wh.write(spark.range(1).select(F.lit(load_id).alias(LOAD_ID)), STARTED_LOADS, mode="append")
     # The lines are classified once and kept for the three outputs below; a
     # lost cached block is recomputed from the input.
     classified = classify_feed_lines(lines).persist()
     enriched, rejects = split_outcomes(classified, customers, products)
-    tag = F.lit(load_id).alias(LOAD_ID)
-    per_load = {"partition_by": [LOAD_ID], "replace_partitions": True}
+    results = (rejects, reconcile_outcomes(mark_matches(classified, customers, products)),
+               enriched.select(*ENRICHED_COLUMNS))
     try:
-        write_tables(wh, {
-            "feed_rejects": (rejects.select("*", tag), per_load),
-            "feed_reconciliation": (
-                reconcile_outcomes(mark_matches(classified, customers, products))
-                .select("*", tag), per_load),
-            ENRICHED_TABLE: (enriched.select(*ENRICHED_COLUMNS)
-                             .withColumn(LOAD_ID, F.lit(load_id)),
-                             dict(per_load, mode="overwrite")),
-        })
+        run_together([partial(wh.write_partition, df, name, LOAD_ID, load_id)
+                      for name, df in zip(outputs, results)])
     finally:
         classified.unpersist()
-    wh.write(new_files.select("file_name", tag), ledger, mode="append")
+    wh.write(new_files.select("file_name", F.lit(load_id).alias(LOAD_ID)), ledger, mode="append")
     return wh.table(ENRICHED_TABLE).filter(F.col(LOAD_ID) == load_id).select(*ENRICHED_COLUMNS)
 
 
@@ -230,37 +241,47 @@ def run_checks(enriched: DataFrame, star: Star) -> dict[str, DataFrame]:
     }
 
 
+def stage_star(star: Star) -> Star:
+    """The same star, written to the scratch folder and read from there."""
+    spark = star.fact_sales.sparkSession
+    folder = scratch_path(spark, "star")
+    tables = star.tables()
+    run_together([partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()])
+    return Star(**{name: spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+                   for name, df in tables.items()})
+
+
 def rebuild_warehouse(wh: Warehouse, enriched: DataFrame | None = None, strict: bool = True,
                       partition_fact_by_date: bool = False,
                       with_checks: bool = True) -> DataFrame:
     """Full refresh: build the six dimensions and the fact from enriched sales,
     check them, then overwrite these seven tables (and the violation tables).
 
-    In strict mode any violation raises :class:`WarehouseCheckError` before
-    anything is written. The seven writes are separate commits, not one
-    atomic swap. ``with_checks=False`` (non-strict only) skips the checks and
-    their tables, for a star that only serves reports. Returns the fact rows.
+    The new star is first written to a scratch folder, so that it is computed
+    once, and checked there. The violation tables are written before any of the
+    seven changes; in strict mode any violation raises
+    :class:`WarehouseCheckError` instead. The seven writes are separate commits,
+    not one atomic swap. ``with_checks=False`` (non-strict only) skips the checks
+    and their tables, for a star that only serves reports. Returns the fact rows.
     """
     if strict and not with_checks:
         raise ValueError("a strict rebuild always runs its checks")
     enriched = staged_enriched(wh) if enriched is None else enriched.select(*ENRICHED_COLUMNS)
     star = build_star(enriched)
-    checks = run_checks(enriched, star) if with_checks else {}
-    if strict:
-        with ThreadPoolExecutor(max_workers=len(checks)) as pool:
-            found = {name: pool.submit(lambda df: df.limit(1).count(), df)
-                     for name, df in checks.items()}
-            counts = {name: future.result() for name, future in found.items()}
-        if any(counts.values()):
-            raise WarehouseCheckError(counts)
-    outputs = {name: (df, {}) for name, df in checks.items()}
-    for name, df in star.tables().items():
-        if name == "fact_sales":
-            parts = [LOAD_ID] + (["date_id"] if partition_fact_by_date else [])
-            outputs[name] = (df.withColumn(LOAD_ID, F.lit("rebuild")), {"partition_by": parts})
-        else:
-            outputs[name] = (df, {})
-    write_tables(wh, outputs)
+    if with_checks:
+        star = stage_star(star)
+        checks = run_checks(enriched, star)
+        if strict:
+            counts = dict(zip(checks, run_together(
+                [df.limit(1).count for df in checks.values()])))
+            if any(counts.values()):
+                raise WarehouseCheckError(counts)
+        run_together([partial(wh.write, df, name) for name, df in checks.items()])
+    parts = [LOAD_ID] + (["date_id"] if partition_fact_by_date else [])
+    run_together([
+        partial(wh.write, df.withColumn(LOAD_ID, F.lit("rebuild")), name, partition_by=parts)
+        if name == "fact_sales" else partial(wh.write, df, name)
+        for name, df in star.tables().items()])
     return wh.table("fact_sales").select(*FACT_COLUMNS)
 
 
@@ -274,8 +295,8 @@ def incremental_star_load(wh: Warehouse, batch_enriched: DataFrame, batch_id: st
     """Add one batch of enriched sales to an existing star.
 
     Dimension rows not yet present are inserted (present ones stay as they
-    are), the batch's fact rows go to the fact partition of ``batch_id``, and
-    the batch is recorded in ``loaded_batches``; loading a recorded batch again
+    are), the batch's rows go to their own partitions of the fact and of
+    ``enriched_sales``, from which later rebuilds start, and the batch is recorded in ``loaded_batches``; loading a recorded batch again
     changes nothing. Returns the fact rows.
     """
     ledger = "loaded_batches"
@@ -289,8 +310,10 @@ def incremental_star_load(wh: Warehouse, batch_enriched: DataFrame, batch_id: st
         existing = wh.table(name)
         fresh = _null_safe_anti(df, existing).checkpoint()
         wh.write(fresh, name, mode="append")
-    wh.write(batch.fact_sales.withColumn(LOAD_ID, F.lit(f"batch-{batch_id}")), "fact_sales",
-             partition_by=[LOAD_ID], replace_partitions=True)
+    load_id = f"batch-{batch_id}"
+    wh.write_partition(batch.fact_sales, "fact_sales", LOAD_ID, load_id,
+                       [c for c in wh.partition_columns("fact_sales") if c != LOAD_ID])
+    append_enriched(wh, batch_enriched, load_id)
     wh.write(batch_enriched.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id")),
              ledger, mode="append")
     return wh.table("fact_sales").select(*FACT_COLUMNS)

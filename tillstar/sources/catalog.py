@@ -8,9 +8,11 @@ created once and refreshed after every write.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillstar.schemas import ddl
 
@@ -40,16 +42,21 @@ class Warehouse:
             return False
         return True
 
-    def _partitioned(self, table: str) -> bool:
+    def partition_columns(self, table: str) -> list[str]:
         cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
-        return any(c.isPartition for c in cols)
+        return [c.name for c in cols if c.isPartition]
 
-    def _register(self, table: str) -> None:
+    def _register(self, table: str, schema: StructType | None = None,
+                  partition_by: list[str] | None = None) -> None:
+        """Make the catalog agree with the files. A new partitioned table gets its
+        declared schema, since it may not have a file to take one from."""
         if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} "
-                           f"USING parquet LOCATION '{self.path(table)}'")
-        if self._partitioned(table):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+            columns = f"({ddl(schema)}) " if schema and partition_by else ""
+            parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if columns else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns}"
+                           f"USING parquet {parts}LOCATION '{self.path(table)}'")
+        if self.partition_columns(table):
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def table(self, table: str, refresh: bool = False) -> DataFrame:
@@ -77,7 +84,24 @@ class Warehouse:
         if replace_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table))
-        self._register(table)
+        self._register(table, df.schema, partition_by)
+
+    def write_partition(self, df: DataFrame, table: str, column: str, value: str | int,
+                        partition_by: list[str] | None = None) -> None:
+        """Replace the partition ``column = value`` by ``df``, also when ``df`` is empty.
+
+        ``df`` lacks ``column``; ``partition_by`` names further partition
+        columns below it. Writing the same partition again changes nothing.
+        """
+        below = partition_by or []
+        writer = df.write.mode("overwrite").format("parquet")
+        if below:
+            writer = writer.partitionBy(*below)
+        writer.save(f"{self.path(table)}/{column}={quote(str(value), safe=' ')}")
+        kind = LongType() if isinstance(value, int) else StringType()
+        fields = [f for f in df.schema.fields if f.name not in below]
+        schema = StructType([*fields, StructField(column, kind), *(df.schema[c] for c in below)])
+        self._register(table, schema, [column, *below])
 
     def create_if_absent(self, table: str, schema: StructType,
                          partition_by: list[str] | None = None) -> bool:

@@ -126,55 +126,52 @@ def current_sale_outliers(wh: Warehouse) -> DataFrame:
         "product_id", "order_id", "total_sale", "avg_sales", "sale_status")
 
 
-def _as_event_time(ts_ntz):
-    """An order time (no zone) as an instant, reading its wall time as UTC, so
-    hourly windows align with the wall-clock hours whatever the session zone."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", ntz_literal(_EPOCH), ts_ntz))
-
-
-def _as_wall_time(instant):
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH))
-
-
 def stream_hourly_store_revenue(spark: SparkSession, source_folder: str,
                                 customers: DataFrame, products: DataFrame, wh: Warehouse,
                                 checkpoint: str, lateness: str = "2 hours",
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Revenue and sale lines per store in hourly windows of order time.
 
-    The watermark trails the latest order time by ``lateness``; a window below
-    it is final, its state is dropped, and later sales for it are ignored.
-    Each micro-batch's changed windows go to their own partition of
-    ``hourly_store_revenue_updates``; :func:`current_hourly_store_revenue`
-    reads the latest value of every window.
+    A window closes when it ends ``lateness`` or more before the latest order
+    time of earlier micro-batches. Each micro-batch adds its sums per window to
+    its own partition of ``hourly_store_revenue_updates``; sales for closed
+    windows go to ``late_store_sales`` instead, so every sale with a store is in
+    one of the two. :func:`current_hourly_store_revenue` adds the sums up.
     """
     sales = _enriched_stream(spark, source_folder, customers, products, max_files_per_trigger)
-    windows = (sales.filter(F.col("store_id").isNotNull())
-               .withColumn("event_time", _as_event_time(F.col("order_ts")))
-               .withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", "1 hour"), "store_id", "store_name")
-               .agg(F.sum("total_sale").cast(MONEY_SUM).alias("total_sales"),
-                    F.count(F.lit(1)).cast("long").alias("sale_lines")))
+    second = F.timestamp_diff("SECOND", ntz_literal(_EPOCH), F.col("order_ts"))
+    start = F.timestamp_add("SECOND", F.floor(second / 3600) * 3600, ntz_literal(_EPOCH))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(_as_wall_time(F.col("window.start")).alias("window_start"),
-                           _as_wall_time(F.col("window.end")).alias("window_end"),
-                           "store_id", "store_name", "total_sales", "sale_lines",
-                           F.lit(batch_id).cast("long").alias("batch_id"))
-        wh.write(out, "hourly_store_revenue_updates", partition_by=["batch_id"],
-                 replace_partitions=True)
+        batch = (batch.filter(F.col("store_id").isNotNull()).withColumn("window_start", start)
+                 .withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")))
+                 .persist())
+        latest = None
+        if wh.exists("hourly_progress"):
+            latest = (wh.table("hourly_progress").filter(F.col("batch_id") < batch_id)
+                      .agg(F.max("latest")).first()[0])
+        closed = F.lit(False)
+        if latest is not None:
+            closed = F.col("window_end") <= ntz_literal(latest) - F.expr(f"INTERVAL {lateness}")
+        sums = (batch.filter(~closed)
+                .groupBy("window_start", "window_end", "store_id", "store_name")
+                .agg(F.sum("total_sale").cast(MONEY_SUM).alias("total_sales"),
+                     F.count(F.lit(1)).cast("long").alias("sale_lines")))
+        wh.write_partition(sums, "hourly_store_revenue_updates", "batch_id", batch_id)
+        wh.write_partition(batch.filter(closed), "late_store_sales", "batch_id", batch_id)
+        wh.write_partition(batch.agg(F.max("order_ts").alias("latest")), "hourly_progress",
+                           "batch_id", batch_id)
+        batch.unpersist()
 
-    return (windows.writeStream.outputMode("update").foreachBatch(publish)
+    return (sales.writeStream.foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
 def current_hourly_store_revenue(wh: Warehouse) -> DataFrame:
-    """Latest value of every (window, store) from the published updates."""
-    updates = wh.table("hourly_store_revenue_updates")
-    latest = updates.groupBy("window_start", "store_id", "store_name").agg(
-        F.max("batch_id").alias("batch_id"))
-    return (updates.join(latest, ["window_start", "store_id", "store_name", "batch_id"])
-            .select("window_start", "window_end", "store_id", "store_name", "total_sales",
-                    "sale_lines"))
+    """Revenue of every window and store, over all micro-batches so far."""
+    return (wh.table("hourly_store_revenue_updates")
+            .groupBy("window_start", "window_end", "store_id", "store_name")
+            .agg(F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"),
+                 F.sum("sale_lines").alias("sale_lines")))
