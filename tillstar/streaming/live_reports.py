@@ -79,7 +79,7 @@ def stream_store_quarterly_sales(spark: SparkSession, source_folder: str,
 def stream_sale_outliers(spark: SparkSession, source_folder: str, customers: DataFrame,
                          products: DataFrame, wh: Warehouse, checkpoint: str, factor=2,
                          max_files_per_trigger: int | None = None,
-                         grain: str = "month") -> StreamingQuery:
+                         grain: str = "day") -> StreamingQuery:
     """Outlier labels (as :func:`tillstar.plans.reports.sale_outliers`) kept
     current while sales stream in.
 
