@@ -9,9 +9,13 @@ suffixes are sorted: in every string, the place where the hash of ``ANCHOR`` byt
 is least. Equal strings have equal anchors, and neighbouring strings share theirs,
 so that one entry stands for a run of some thirty strings.
 
-1. The entries are grouped by anchor, sorted, and compared by the digest of the
-   text around the anchor. Of entries with equal surroundings all but the
-   earliest go as a whole.
+The corpus is indexed in batches, in order of its ids (:class:`PassageIndex`):
+
+1. The sampled suffixes of a batch are sorted by anchor and by the digest of the
+   text around it, and scanned against the sorted levels of earlier batches. Of
+   entries with equal surroundings all but the earliest go as a whole, and only
+   the earliest is indexed. Two levels of one size merge into one of twice the
+   size, so that an entry is written again only when the corpus has doubled.
 2. Where the surroundings of an anchor differ, entries may still share some
    strings. Only for them is the text fetched and every string compared.
 3. Each document is put together from what is left.
@@ -25,18 +29,20 @@ than all others; an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.words import map_arrays, map_rows, mix, to_bytes
-from tillstar.session import ensure_checkpoint_dir
+from tillstar.session import scratch_path
 
 LENGTH = 100
 ANCHOR = 32
+#: Batches in which a whole corpus is indexed.
+BATCHES = 4
 #: Bytes hashed at a time; longer texts are read in overlapping blocks.
 _BLOCK = 1 << 16
 _PLACE = np.uint64(_BLOCK - 1)
@@ -48,6 +54,18 @@ _INVERSE = np.cumprod(np.full(_BLOCK + 1, pow(_BASE, -1, 1 << 64), np.uint64))
 _BATCH_BYTES = 1 << 25
 _LAST_ID = (1 << 63) - 1
 
+# Columns of packed arrays: index entries, runs that repeat as a whole, and runs
+# whose strings are to be compared one by one.
+_ENTRY = {"anchors": np.uint64, "digests": np.uint64, "ids": np.int64, "starts": np.uint32,
+          "counts": np.uint8}
+_WHOLE = {"whole_ids": np.int64, "whole_starts": np.uint32, "whole_counts": np.uint8}
+_OPEN = {"open_anchors": np.uint64, "open_ids": np.int64, "open_starts": np.uint32,
+         "open_counts": np.uint8}
+
+
+def _schema(*groups: dict) -> str:
+    return ", ".join(["part int", *(f"{name} binary" for group in groups for name in group)])
+
 
 def _prefix_sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -95,30 +113,64 @@ def string_hashes(raw: bytes, length: int = LENGTH) -> np.ndarray:
     return mix((sums[length:] - sums[:-length]) * _INVERSE[:len(sums) - length])
 
 
-def _packed(part: np.ndarray, parts: int, columns: tuple[np.ndarray, ...]) -> Iterator[tuple]:
-    """Rows (part, bytes of each column), so that millions of entries move as few rows."""
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    columns = tuple(column[order] for column in columns)
-    for i in np.flatnonzero(np.diff(cuts)).tolist():
-        yield i, *(column[cuts[i]:cuts[i + 1]].tobytes() for column in columns)
+def _pack(values: np.ndarray) -> bytes:
+    """The first byte of every value, then the second: sorted values compress well so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(packed: Iterable[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.empty(0, kind), *(
+        np.frombuffer(raw, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for raw in packed)])
+
+
+def _read(rows: list, columns: dict) -> tuple[np.ndarray, ...]:
+    return tuple(_unpack([row[name] for row in rows], kind) for name, kind in columns.items())
+
+
+def _in_order(columns: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Columns sorted by anchor, digest, id and start."""
+    columns = list(columns)
+    order = np.lexsort(columns[3::-1])
+    return [column[order] for column in columns]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """True where a value differs from the one before it."""
+    return np.diff(values, prepend=~values[:1]) != 0
 
 
 def _entries(docs: DataFrame, parts: int) -> DataFrame:
+    """Packed index entries by part of the anchors' range.
+
+    What repeats within the texts at hand is known to go, and is not sent to the
+    part of its anchor: a passage that stands in a third of all documents costs
+    its part one entry per ``_BATCH_BYTES`` of text.
+    """
     def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
         found: list[tuple] = []
         size = 0
 
         def flush() -> Iterator[tuple]:
-            columns = tuple(map(np.concatenate, zip(*found)))
-            yield from _packed((columns[0] % np.uint64(parts)).astype(np.int64), parts, columns)
+            columns = _in_order(map(np.concatenate, zip(*found)))
+            first = _changes(columns[0]) | _changes(columns[1])
+            if not first.all():
+                known = [column[~first] for column in columns[2:]]
+                yield True, int(known[0][0] % parts), b"", b"", *map(_pack, known)
+            columns = [column[first] for column in columns]
+            part = (columns[0] % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            columns = [column[order] for column in columns]
+            for i in np.flatnonzero(np.diff(cuts)).tolist():
+                yield False, i, *(_pack(column[cuts[i]:cuts[i + 1]]) for column in columns)
 
         for key, text in rows:
             raw = to_bytes(text)
-            own = anchors(raw)
-            if len(own[0]):
-                found.append((*own[:2], np.full(len(own[0]), key, np.int64), own[2],
-                              own[3].astype(np.uint8)))
+            anchor, digest, starts, counts = anchors(raw)
+            if len(anchor):
+                found.append((anchor, digest, np.full(len(anchor), key, np.int64),
+                              starts.astype(np.uint32), counts.astype(np.uint8)))
             size += len(raw)
             if size > _BATCH_BYTES and found:
                 yield from flush()
@@ -126,31 +178,46 @@ def _entries(docs: DataFrame, parts: int) -> DataFrame:
         if found:
             yield from flush()
 
-    return map_rows(docs, ["id", "text"], "part int, anchors binary, digests binary, ids binary, "
-                    "starts binary, counts binary", cut)
+    return map_rows(docs, ["id", "text"], f"known boolean, {_schema(_ENTRY)}", cut)
+
+
+def _scan(rows: Iterator[tuple]) -> Iterable[tuple]:
+    """Compare the entries of a batch with each other and with the levels before it."""
+    for part, fresh, *levels in rows:
+        known = _read([row for row in fresh if row["known"]], _ENTRY)[2:]
+        new = _in_order(_read([row for row in fresh if not row["known"]], _ENTRY))
+        old = _read([level for level in levels if level], _ENTRY)
+        at = np.searchsorted(new[0], old[0])
+        met = at < len(new[0])
+        met[met] = new[0][at[met]] == old[0][met]
+        is_new = np.arange(met.sum() + len(new[0])) >= met.sum()
+        *columns, is_new = _in_order(
+            [*(np.concatenate((a[met], b)) for a, b in zip(old, new)), is_new])
+        anchor, digest, ids, starts, counts = columns
+        new_anchor = _changes(anchor)
+        first = new_anchor | _changes(digest)
+        group = np.cumsum(new_anchor) - 1
+        texts = np.bincount(group, first)[group]
+        held = np.bincount(group, first & ~is_new)[group]
+        again = is_new & ~first
+        # An indexed entry is opened once, when its anchor first meets another text.
+        opened = first & (texts > 1) & (is_new | (held == 1))
+        yield (part, *(_pack(column[is_new & first]) for column in columns),
+               *(_pack(np.concatenate((a, b[again]))) for a, b in zip(known, (ids, starts, counts))),
+               *(_pack(column[opened]) for column in (anchor, ids, starts, counts)))
+
 
+def _merge(rows: Iterator[tuple]) -> Iterable[tuple]:
+    for part, *levels in rows:
+        yield part, *map(_pack, _in_order(_read([level for level in levels if level], _ENTRY)))
 
-def _compare_entries(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
-    """Entries that repeat as a whole, and those to be compared string by string."""
-    kinds = (np.uint64, np.uint64, np.int64, np.int64, np.uint8)
-    by_part: dict[int, list] = {}
-    for batch in batches:
-        for part, *columns in zip(*(c.to_pylist() for c in batch.columns)):
-            by_part.setdefault(part, []).append(columns)
-    while by_part:
-        _, rows = by_part.popitem()
-        anchor, digest, ids, starts, counts = (
-            np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*rows), kinds))
-        order = np.lexsort((starts, ids, digest, anchor))
-        anchor, digest, ids, starts, counts = (
-            column[order] for column in (anchor, digest, ids, starts, counts))
-        new_anchor = np.diff(anchor, prepend=~anchor[:1]) != 0
-        first = new_anchor | (np.diff(digest, prepend=~digest[:1]) != 0)
-        group = np.cumsum(new_anchor) - 1
-        mixed = np.bincount(group, first)[group] > 1
-        keep = ~first | mixed
-        yield (ids[keep], np.where(first, anchor, np.uint64(0)).view(np.int64)[keep],
-               first[keep], starts[keep], counts[keep].astype(np.int64))
+
+def _unpacked(columns: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield tuple(_unpack(packed.to_pylist(), kind).astype(np.int64)
+                        for packed, kind in zip(batch.columns, columns.values()))
+    return read
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
@@ -184,34 +251,91 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
         yield from flush(rows)
 
 
-def find_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+class PassageIndex:
+    """Sorted sampled suffixes of a corpus that grows batch by batch.
+
+    Levels are tables with one packed row per part of the anchors' range, stored
+    in buckets of that part under the checkpoint folder: a batch meets them
+    without moving them. On leaving the context their catalog entries go.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        # The number of shuffle partitions is set to suit the data; each takes a few parts.
+        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._levels: list[tuple[int, str]] = []
+        self._paths: dict[str, str] = {}
+        self._scanned: list[str] = []
+
+    def __enter__(self) -> PassageIndex:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for table in self._paths:
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def _store(self, rows: DataFrame) -> str:
+        path = scratch_path(self._spark, "passages")
+        table = path.rsplit("/", 1)[-1].replace("-", "_")
+        self._paths[table] = path
+        rows.write.bucketBy(self._buckets, "part").option("path", path).saveAsTable(table)
+        return table
+
+    def _level(self, table: str, name: str) -> DataFrame:
+        return self._spark.table(table).select("part", F.struct(*_ENTRY).alias(name))
+
+    def add(self, docs: DataFrame) -> None:
+        """Index documents (``id``, ``text``) with ids greater than all before them."""
+        while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
+            (size, newer), (_, older) = self._levels.pop(), self._levels.pop()
+            both = self._level(older, "older").join(self._level(newer, "newer"), "part", "full")
+            merged = map_rows(both, ["part", "older", "newer"], _schema(_ENTRY), _merge)
+            self._levels.append((2 * size, self._store(merged)))
+        rows = (_entries(docs, 4 * self._buckets).repartition(self._buckets, "part").groupBy("part")
+                .agg(F.collect_list(F.struct("known", *_ENTRY)).alias("fresh")))
+        for number, (_, table) in enumerate(self._levels):
+            rows = rows.join(self._level(table, f"level{number}"), "part", "left")
+        table = self._store(map_rows(rows, rows.columns, _schema(_ENTRY, _WHOLE, _OPEN), _scan))
+        self._levels.append((1, table))
+        self._scanned.append(self._paths[table])
+
+    def repeats(self, docs: DataFrame) -> DataFrame:
+        """``id``, ``start`` and ``count``: runs of strings that also start earlier.
+
+        ``docs`` are all documents added so far.
+        """
+        scanned = self._spark.read.parquet(*self._scanned)
+        whole = map_arrays(scanned, list(_WHOLE), "id long, start long, count long", _unpacked(_WHOLE))
+        opened = (map_arrays(scanned, list(_OPEN), "anchor long, id long, start long, count long",
+                             _unpacked(_OPEN))
+                  .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")))
+
+        def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
+            for key, text, runs in rows:
+                raw = to_bytes(text)
+                for run in runs:
+                    start = run["start"]
+                    yield run["anchor"], key, start, raw[start:start + run["count"] + LENGTH - 1]
+
+        texts = map_rows(docs.join(opened, "id"), ["id", "text", "runs"],
+                         "anchor long, id long, start long, text binary", cut)
+        texts = texts.repartition("anchor").sortWithinPartitions("anchor")
+        return whole.union(map_arrays(texts, texts.columns, "id long, start long, count long",
+                                      _compare_strings))
+
+
+def find_repeats(docs: DataFrame, id_col: str, text_col: str, batches: int = BATCHES) -> DataFrame:
     """``id``, ``start`` and ``count``: runs of strings that also start earlier."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
                        F.col(text_col).alias("text"))
-    # The number of shuffle partitions is set to suit the data; each takes a few parts.
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = _entries(docs, parts).repartition("part")
-    found = map_arrays(entries, entries.columns, "id long, anchor long, first boolean, start long, "
-                       "count long", _compare_entries).checkpoint()
-    whole = found.where("NOT first").select("id", "start", "count")
-
-    open_ = (found.where("first").groupBy("id")
-             .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")))
-
-    def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for key, text, runs in rows:
-            raw = to_bytes(text)
-            for run in runs:
-                start = run["start"]
-                yield run["anchor"], key, start, raw[start:start + run["count"] + LENGTH - 1]
-
-    texts = map_rows(docs.join(open_, "id"), ["id", "text", "runs"],
-                     "anchor long, id long, start long, text binary", cut)
-    texts = texts.repartition("anchor").sortWithinPartitions("anchor")
-    partly = map_arrays(texts, texts.columns, "id long, start long, count long", _compare_strings)
-    return whole.union(partly)
+    shares = [i / batches for i in range(1, batches)]
+    cuts = docs.agg(F.percentile_approx("id", shares, 1000)).first()[0] if shares else None
+    edges = [None, *sorted(set(cuts or ())), None]
+    with PassageIndex(docs.sparkSession) as index:
+        for low, high in zip(edges, edges[1:]):
+            batch = docs if low is None else docs.where(F.col("id") > low)
+            index.add(batch if high is None else batch.where(F.col("id") <= high))
+        return index.repeats(docs)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
