@@ -234,7 +234,13 @@ def test_rfm_segments_match_direct_scoring(spark):
         assert row.f_score == 1 + sum(freq[c] > t for t in f_cuts)
         if money[c] is not None:
             assert row.m_score == 1 + sum(money[c] > t for t in m_cuts)
-        assert row.segment in {"champions", "loyal", "new", "at_risk", "hibernating", "regular"}
+        r, f = row.r_score, row.f_score
+        if f >= 4 and r >= 3:
+            assert row.segment == ("champions" if r >= 4 else "loyal")
+        elif r <= 2:
+            assert row.segment == ("at_risk" if f >= 3 else "hibernating")
+        else:
+            assert row.segment == ("new" if r >= 4 and f == 1 else "regular")
 
 
 def test_enrichment_pushes_filters_and_prunes_columns(spark, sf0001):

@@ -1,7 +1,8 @@
 """One callable per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is a folder of parquet input tables (``product_master``,
-``customer_master``, ``product_changes``, ``txn_feed``, ``feed_lines``).
+``customer_master``, ``product_changes``, ``txn_feed``, ``feed_lines``,
+``feed_files``).
 
 Loading jobs (staging, enrichment, feed ingest, rebuilds) write to a new
 warehouse under the session's checkpoint folder on every call and return what
@@ -22,7 +23,7 @@ from tillstar.functions.calendar import ntz_literal
 from tillstar.operators import (baskets, checks, cleanse, components, enrich, parse,
                                 profiles, sketches, star, versions)
 from tillstar.operators.forecast import product_demand_forecast
-from tillstar.operators.segments import customer_rfm_segments
+from tillstar.operators.segments import customer_cohort_retention, customer_rfm_segments
 from tillstar.plans import reports, warehouse
 from tillstar.schemas import PRODUCTS
 from tillstar.session import scratch_path
@@ -176,6 +177,11 @@ def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.late_arrival_profile(Sources(spark, data_dir).txn_feed)
 
 
+def feed_file_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return profiles.feed_file_latency(src.feed_files, src.feed_lines)
+
+
 def customer_gender_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.customer_gender_codes(Sources(spark, data_dir).customer_master)
 
@@ -206,6 +212,12 @@ def asof_enrich_transactions_job(spark: SparkSession, data_dir: str) -> DataFram
                                              product_versions)
 
 
+def product_price_change_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return versions.product_price_change_impact(src.txn_feed, src.customer_master,
+                                                src.product_master, src.product_changes)
+
+
 # ---------------------------------------------------------------- the star
 
 
@@ -337,6 +349,10 @@ def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame
     return product_demand_forecast(s.fact, s.dim_date)
 
 
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = built_star(spark, data_dir)
+    return customer_cohort_retention(s.fact, s.dim_date)
+
 
 def customer_rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = built_star(spark, data_dir)

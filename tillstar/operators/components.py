@@ -3,8 +3,9 @@ product rows.
 
 The graph is bipartite (raw id -- name, one edge per distinct pair). Labels
 are propagated as minima: each name takes the smallest label of its ids, each
-id the smallest label of its names, until nothing changes; the label is then
-the smallest raw id of the component. Each round is checkpointed to the
+id the smallest label of its names and then that label's own label, until
+nothing changes; the label is then the smallest raw id of the component. Taking
+over the label's label lets long chains end after few rounds. Each round is checkpointed to the
 session's checkpoint folder so the lineage stays short however many rounds the
 graph needs.
 """
@@ -30,9 +31,11 @@ def supplier_entity_components(raw_products: DataFrame) -> DataFrame:
     id_labels = edges.select("raw_id").distinct().withColumn("label", F.col("raw_id"))
     while True:
         name_labels = _name_labels(edges, id_labels)
-        new_labels = (edges.join(name_labels, "supplier_name").groupBy("raw_id")
-                      .agg(F.min("label").alias("label"))
-                      .checkpoint())
+        nearest = (edges.join(name_labels, "supplier_name").groupBy("raw_id")
+                   .agg(F.min("label").alias("label")))
+        onward = nearest.select(F.col("raw_id").alias("label"), F.col("label").alias("_next"))
+        new_labels = (nearest.join(onward, "label")
+                      .select("raw_id", F.col("_next").alias("label")).checkpoint())
         changed = (new_labels.join(id_labels.withColumnRenamed("label", "_old"), "raw_id")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         id_labels = new_labels

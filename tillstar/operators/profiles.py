@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import seconds_between
 from tillstar.functions.text import strip_blanks
+from tillstar.operators.parse import ACCEPTED, classify_feed_lines
 
 # Canonical gender codes by spelling (compared after trimming blanks and
 # lower-casing); any other non-NULL spelling is "U" (unspecified).
@@ -62,3 +63,21 @@ def customer_gender_codes(customers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("customer_count"))
             .select(F.col("gender").alias("raw_gender"),
                     gender_code(F.col("gender")).alias("gender_code"), "customer_count"))
+
+
+def feed_file_latency(feed_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per feed file: its accepted lines and their shortest, mean and longest
+    delay from order to arrival in whole seconds.
+
+    A file known only by its arrival has no lines, one known only by its lines
+    has no arrival and no delays.
+    """
+    accepted = F.col("outcome") == ACCEPTED
+    delay = F.when(accepted, seconds_between(F.col("order_ts"), F.col("arrived_at")))
+    per_file = (classify_feed_lines(lines).join(feed_files, "file_name", "left")
+                .groupBy("file_name")
+                .agg(F.count_if(accepted).alias("_accepted"), F.min(delay).alias("min_delay_seconds"),
+                     F.avg(delay).alias("avg_delay_seconds"), F.max(delay).alias("max_delay_seconds")))
+    return feed_files.join(per_file, "file_name", "full").select(
+        "file_name", "arrived_at", F.coalesce("_accepted", F.lit(0)).alias("accepted_lines"),
+        "min_delay_seconds", "avg_delay_seconds", "max_delay_seconds")

@@ -45,11 +45,12 @@ def customer_rfm_segments(fact: DataFrame, dim_date: DataFrame,
     """One row per customer with recency, frequency and monetary value, their
     1-5 scores and a segment name."""
     dated = fact.join(dim_date.select("date_id", "full_date"), "date_id")
-    last_day = dated.agg(F.max("full_date")).first()[0]
     per_customer = dated.groupBy("customer_id").agg(
         F.max("full_date").alias("last_purchase"),
         F.count_distinct("order_id").cast("long").alias("frequency"),
-        F.sum("total_sale").cast(MONEY_SUM).alias("monetary"))
+        F.sum("total_sale").cast(MONEY_SUM).alias("monetary")).checkpoint()
+    # The last day, the cut points and the scores all come from these stored rows.
+    last_day = per_customer.agg(F.max("last_purchase")).first()[0]
     per_customer = per_customer.withColumn(
         "recency_days", F.datediff(F.lit(last_day), F.col("last_purchase")).cast("int"))
     cuts = per_customer.agg(
@@ -69,3 +70,23 @@ def customer_rfm_segments(fact: DataFrame, dim_date: DataFrame,
         _score(F.col("monetary").cast("double"), cuts["m"], higher_is_better=True)
         .alias("m_score"))
     return scored.withColumn("segment", _segment(F.col("r_score"), F.col("f_score")))
+
+
+def customer_cohort_retention(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: active customers and revenue.
+
+    A customer is active in a month with at least one sale, a return included.
+    """
+    days = dim_date.select("date_id", F.trunc("full_date", "month").alias("_month"))
+    active = fact.join(days, "date_id").groupBy("customer_id", "_month").agg(
+        F.sum("total_sale").alias("_revenue"))
+    cohorts = active.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = F.months_between("_month", "cohort_month").cast("int")
+    by_month = (active.join(cohorts, "customer_id")
+                .groupBy("cohort_month", months.alias("months_after"))
+                .agg(F.count(F.lit(1)).alias("active_customers"),
+                     F.sum("_revenue").cast(MONEY_SUM).alias("revenue")))
+    return by_month.join(sizes, "cohort_month").select(
+        "cohort_month", "months_after", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size") * 100).alias("retention_pct"), "revenue")

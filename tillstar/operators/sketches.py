@@ -3,62 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import MONEY
 
 
-def _frequent_counts(capacity: int):
-    """Per-partition Misra-Gries summary of ``product_id`` with ``capacity``
-    counters, plus one row (NULL id) holding the partition's row count.
-
-    Each batch is counted exactly (vectorised) and merged into the running
-    summary; whenever more than ``capacity`` counters exist, all counters drop
-    by the (capacity+1)-th largest and non-positive ones are removed. Every
-    count is underestimated by at most rows / (capacity + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            ids = batch["product_id"]
-            rows += len(ids)
-            counts = counts.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"product_id": counts.index.astype("int64"),
-                            "cnt": counts.values.astype("int64")})
-        total = pd.DataFrame({"product_id": pd.array([None], dtype="Int64"),
-                              "cnt": [rows]})
-        yield pd.concat([out.astype({"product_id": "Int64"}), total], ignore_index=True)
-
-    return summarise
-
-
 def approx_top_products(fact: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Heavy-hitter products: every product with at least ``phi`` of the fact
     rows, none below ``phi - eps``, each count within ``eps`` of the rows.
 
-    One pass: each input partition is summarised in place (no shuffle of the
-    fact), and only the bounded summaries, at most ``1/eps`` rows per
-    partition, are merged.
+    One pass with a frequent-items sketch. It errs by at most 3.5 / size of the
+    rows; with a size of 8 / ``eps`` that is under half of ``eps``, so a threshold
+    half of ``eps`` below ``phi`` keeps both bounds whichever way a count errs.
     """
-    capacity = int(math.ceil(1.0 / eps))
-    # The summaries are bounded (at most capacity + 1 rows per partition);
-    # they are checkpointed so the total and the merge read them once.
-    summaries = fact.select("product_id").mapInPandas(
-        _frequent_counts(capacity), schema="product_id long, cnt long").checkpoint()
-    rows = summaries.filter(F.col("product_id").isNull()).agg(F.sum("cnt")).first()[0] or 0
-    merged = (summaries.filter(F.col("product_id").isNotNull())
-              .groupBy("product_id").agg(F.sum("cnt").alias("est_lines")))
-    return (merged.filter(F.col("est_lines") >= F.lit((phi - eps) * rows))
-            .select("product_id", F.col("est_lines").cast("long")))
+    size, most = math.ceil(8 / eps), math.ceil(1 / (phi - eps))
+    sketch = fact.agg(F.count(F.lit(1)).alias("rows"),
+                      F.expr(f"approx_top_k(product_id, {most}, {size})").alias("top"))
+    return (sketch.select("rows", F.inline("top"))
+            .filter(F.col("item").isNotNull() & (F.col("count") >= (phi - eps / 2) * F.col("rows")))
+            .select(F.col("item").alias("product_id"), F.col("count").alias("est_lines")))
 
 
 def approx_distinct_customers(fact: DataFrame, dim_date: DataFrame,

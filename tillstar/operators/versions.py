@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.calendar import ntz_literal
 from tillstar.functions.text import clean_price, normalize_supplier_name
 from tillstar.operators.enrich import price_sale
-from tillstar.schemas import ENRICHED_COLUMNS, TRANSACTION_COLUMNS
+from tillstar.schemas import ENRICHED_COLUMNS, MONEY_SUM, TRANSACTION_COLUMNS
 
 _VERSION_COLUMNS = ["product_id", "product_name", "product_price", "supplier_id",
                     "supplier_name", "store_id", "store_name"]
@@ -77,16 +77,17 @@ def _bucket(ts, bucket_months: int):
 
 
 def versions_in_force(sales: DataFrame, versions: DataFrame, at_col: str,
-                      bucket_months: int = 3) -> DataFrame:
+                      bucket_months: int = 3, received: DataFrame | None = None) -> DataFrame:
     """Join each sale to the version of its product in force at ``at_col``.
 
     Sales without a version in force (a new product before its first change,
     or an unknown product) are dropped. The bucket range is clipped to the
-    sales' own time range, read with one small aggregate.
+    sales' own time range, read with one small aggregate. ``received`` names rows
+    that span the same times and are cheaper to read, such as sales before a join.
     """
-    bounds = sales.agg(F.min(at_col).alias("lo"), F.max(at_col).alias("hi")).first()
+    bounds = (sales if received is None else received).agg(F.min(at_col).alias("lo"), F.max(at_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return sales.join(versions.select("product_id"), "product_id").limit(0)
+        return sales.join(versions, "product_id").limit(0)
     lo = ntz_literal(bounds["lo"])
     hi = ntz_literal(bounds["hi"])
     first = _bucket(F.coalesce(F.greatest(F.col("valid_from"), lo), lo), bucket_months)
@@ -110,10 +111,55 @@ def asof_enrich_transactions(txns: DataFrame, customers: DataFrame,
     sales = (txns.filter(F.col("order_ts").isNotNull())
              .select(*TRANSACTION_COLUMNS, "received_at")
              .join(customers.select("customer_id", "customer_name", "gender"), "customer_id"))
-    matched = versions_in_force(sales, versions, "received_at", bucket_months)
+    matched = versions_in_force(sales, versions, "received_at", bucket_months, txns)
     return matched.select(
         *TRANSACTION_COLUMNS, "customer_name", "gender", "product_name", "product_price",
         "supplier_id", normalize_supplier_name(F.col("supplier_name")).alias("supplier_name"),
         "store_id", "store_name",
         price_sale(F.col("product_price"), F.col("quantity")).alias("total_sale"),
     ).select(*ENRICHED_COLUMNS)
+
+
+def product_price_change_impact(txns: DataFrame, customers: DataFrame, product_master: DataFrame,
+                                product_changes: DataFrame) -> DataFrame:
+    """Units and revenue of a product before and after each change of its price.
+
+    A sale counts under the price in force when it arrived; a span reaches from
+    one price change to the next, over versions that keep the price. A product's
+    first version changes nothing, and versions never in force are left out.
+    """
+    order = Window.partitionBy("product_id").orderBy(
+        F.asc_nulls_first("valid_from"), F.asc_nulls_first("change_id"))
+    starts, ends = F.col("valid_from"), F.col("valid_to")
+    spans = (product_versions(product_master, product_changes)
+             .filter(starts.isNull() | ends.isNull() | (starts < ends))
+             .withColumn("old_price", F.lag("product_price").over(order))
+             .withColumn("_changed", (F.row_number().over(order) > 1)
+                         & ~F.col("old_price").eqNullSafe(F.col("product_price")))
+             .withColumn("_span", F.sum(F.col("_changed").cast("int")).over(order)))
+    sales = (txns.filter(F.col("order_ts").isNotNull())
+             .select("product_id", "customer_id", "quantity", "received_at")
+             .join(customers.select("customer_id"), "customer_id"))
+    sold = versions_in_force(
+        sales, spans.select("product_id", "_span", "product_price", "valid_from", "valid_to"),
+        "received_at", received=txns)
+    sums = sold.groupBy("product_id", "_span").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(price_sale(F.col("product_price"), F.col("quantity"))).alias("revenue"))
+
+    def totals(label: str, span) -> DataFrame:
+        return sums.select("product_id", span.alias("_span"), F.col("units").alias(f"units_{label}"),
+                           F.col("revenue").alias(f"revenue_{label}"))
+
+    changes = Window.partitionBy("product_id").orderBy("_span")
+    rows = (spans.filter("_changed")
+            .withColumn("previous_change_at", F.lag("valid_from").over(changes))
+            .withColumn("next_change_at", F.lead("valid_from").over(changes))
+            .join(totals("before", F.col("_span") + 1), ["product_id", "_span"], "left")
+            .join(totals("after", F.col("_span")), ["product_id", "_span"], "left"))
+    nought = F.lit(0)
+    return rows.select(
+        "product_id", "change_id", starts.alias("changed_at"), "old_price",
+        F.col("product_price").alias("new_price"), "previous_change_at", "next_change_at",
+        *(F.coalesce(F.col(f"{name}_{label}"), nought).cast(kind).alias(f"{name}_{label}")
+          for label in ("before", "after") for name, kind in (("units", "long"), ("revenue", MONEY_SUM))))

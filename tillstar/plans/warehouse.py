@@ -15,7 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +23,12 @@ from tillstar.operators.checks import (check_columns, check_foreign_keys,
                                        check_primary_keys)
 from tillstar.operators.cleanse import clean_product_master, supplier_id_crosswalk
 from tillstar.operators.enrich import enrich_transactions
-from tillstar.operators.numbering import number_in_order
 from tillstar.operators.parse import ACCEPTED, BLANK, REJECT_REASONS, classify_feed_lines
 from tillstar.operators.star import STAR_TABLES, Star, build_star
 from tillstar.plans.reports import define_store_quarterly_sales_view
 from tillstar.schemas import (CUSTOMERS, ENRICHED_COLUMNS, ENRICHED_SALES, FACT_COLUMNS,
                               PRODUCT_COLUMNS, RAW_PRODUCTS)
-from tillstar.session import scratch_path
+from tillstar.session import ensure_checkpoint_dir, scratch_path
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import read_master_csv, write_master_csv
 from tillstar.sources.feed_files import read_feed_files
@@ -296,8 +295,8 @@ def incremental_star_load(wh: Warehouse, batch_enriched: DataFrame, batch_id: st
 
     Dimension rows not yet present are inserted (present ones stay as they
     are), the batch's rows go to their own partitions of the fact and of
-    ``enriched_sales``, from which later rebuilds start, and the batch is recorded in ``loaded_batches``; loading a recorded batch again
-    changes nothing. Returns the fact rows.
+    ``enriched_sales``, from which later rebuilds start, and the batch is recorded
+    in ``loaded_batches``; loading a recorded batch again changes nothing. Returns the fact rows.
     """
     ledger = "loaded_batches"
     if wh.exists(ledger) and wh.table(ledger).filter(
@@ -341,16 +340,22 @@ def full_warehouse_load(spark: SparkSession, wh: Warehouse, raw_products: DataFr
 def read_master(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A master from parquet, or from delimited text (``.csv``, bound by
     position). A raw product export without a ``line_no`` column gets one from
-    its row order (quoted fields may span lines, so each file is read whole by
-    one task and keeps its order)."""
+    its row order: files by path, rows as they stand in their file (quoted fields
+    may span lines, so each file is read whole by one task)."""
     if not path.rstrip("/").lower().endswith(".csv"):
         return spark.read.parquet(path).select(*schema.fieldNames())
     if "line_no" not in schema.fieldNames():
         return read_master_csv(spark, path, schema)
     text = T.StructType([f for f in schema.fields if f.name != "line_no"])
-    rows = read_master_csv(spark, path, text).withColumn(
-        "_pos", F.monotonically_increasing_id())
-    return number_in_order(rows, "_pos", "line_no").drop("_pos")
+    ensure_checkpoint_dir(spark)
+    rows = read_master_csv(spark, path, text).select(
+        "*", F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_at")).checkpoint()
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (rows.join(offsets, "_file").withColumn("line_no", F.col("_at") + F.col("_shift"))
+            .select(*schema.fieldNames()))
 
 
 def load_warehouse_from_files(spark: SparkSession, product_master: str, customer_master: str,

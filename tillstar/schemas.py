@@ -57,6 +57,11 @@ FEED_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+FEED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
 ENRICHED_SALES = T.StructType(TRANSACTIONS.fields + [
     T.StructField("customer_name", T.StringType()),
     T.StructField("gender", T.StringType()),

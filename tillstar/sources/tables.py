@@ -14,6 +14,7 @@ INPUT_COLUMNS = {
     "product_changes": [f.name for f in schemas.PRODUCT_CHANGES.fields],
     "txn_feed": [f.name for f in schemas.TXN_FEED.fields],
     "feed_lines": [f.name for f in schemas.FEED_LINES.fields],
+    "feed_files": [f.name for f in schemas.FEED_FILES.fields],
 }
 
 
