@@ -107,6 +107,26 @@ def test_gradients_match_finite_differences():
         assert grads[name][place] == pytest.approx(slope, abs=2e-4)
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>No</title><meta charset=utf-8><style>p{}</style><body>",
+    "<head><title>No</title><link rel=icon href=/i>",
+    "<title>No</title>",
+    "<head><title>No</title></head><body>",
+])
+def test_a_page_head_may_be_left_open(start):
+    blocks = main_text.find_blocks(f"<html>{start}<p>First.</p><p>Second.</p>")
+    assert [block.text for block in blocks] == ["First.", "Second."]
+    assert not any("<head>" in block.path for block in blocks)
+
+
+@pytest.mark.parametrize("icon", [
+    "<svg class='i'/>", "<svg/>", "<svg><path d='M0 0'/><text>No</text></svg>", "<svg><path d='M0 0'>",
+    "<div><svg></div>", "<svg><foreignObject><p>No</p></foreignObject></svg>"])
+def test_text_after_an_icon_stays(icon):
+    blocks = main_text.find_blocks(f"{icon}<p>First.</p><svg><text>No</text></svg><p>Second.</p>")
+    assert [block.text for block in blocks] == ["First.", "Second."]
+
+
 def test_main_text(spark, pages):
     page = ("<html><head><title>No</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a>"
             "<li><a href='/b'>News</a></ul></nav><article><h1>A  title &amp; more</h1><p>First <b>bold</b>\n"

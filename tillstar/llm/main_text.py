@@ -8,7 +8,9 @@ order, forwards and backwards, so that each is labelled with the whole page in
 view. It is written in numpy, and trained on generated pages whose blocks are
 known to be article text or not.
 
-Scripts, styles, templates, comments in the markup and page heads carry no text.
+Scripts, styles, templates, drawings, titles and comments in the markup carry no
+text. Nothing else that may stand in a page head has any, so a head needs no end
+tag: the first text or other tag belongs to the body.
 Character references are decoded, white space in a block becomes one space, and
 the chosen blocks are joined in page order by newlines.
 
@@ -33,9 +35,17 @@ from pyspark.sql import DataFrame
 
 from tillstar.llm.words import find_words, map_rows, to_bytes
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|svg|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-                  r".*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-                  re.DOTALL | re.IGNORECASE)
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: Tags that end a drawing that was left open, as in a browser.
+_NOT_DRAWN = ("b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|"
+              "nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var")
+_TAG = re.compile(
+    r"<!--.*?(?:-->|$)"
+    rf"|<(script|style|template|noscript|noframes|textarea|title)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"|<(svg)(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>(?:[^<]++|<foreignobject(?=[\s>]).*?</foreignobject\s*>|<)*?"
+    rf"(?:</svg\s*>|(?=</?(?:{_NOT_DRAWN})[\s/>])|\Z))"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>",
+    re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code em font i img ins kbd label mark q s samp small "
@@ -75,28 +85,28 @@ def find_blocks(html: str | None) -> list[Block]:
             parts.append(page[place:m.start()])
             links += in_link * (m.start() - place)
         place = m.end()
-        name = (m[3] or "").lower()
+        name = (m[4] or "").lower()
         if not name:
-            if m[1]:
+            if m[1] or m[2]:
                 close()
             continue
         if name in INLINE:
             if name == "a":
-                in_link = int(not m[2])
+                in_link = int(not m[3])
             elif name in ("br", "img"):
                 parts.append(" ")
             continue
         close()
         in_link = 0
-        if m[2] or name in SELF_CLOSING:
+        if m[3] or name in SELF_CLOSING:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
                     del stack[i:]
                     break
-                if not m[2] and stack[i][0] not in SELF_CLOSING:
+                if not m[3] and stack[i][0] not in SELF_CLOSING:
                     break  # a paragraph ends only one that it follows directly
-        if not m[2] and name not in EMPTY:
-            named = [part.lower() for found in _NAMED.findall(m[4])
+        if not m[3] and name not in EMPTY and name != "head":
+            named = [part.lower() for found in _NAMED.findall(m[5])
                      for part in _NAME_PART.findall("".join(found))]
             stack.append((name, (f"<{name}>", *named)))
     parts.append(page[place:])
