@@ -5,8 +5,13 @@ without punctuation, with numbers, names (capitalised inside a sentence) and
 units replaced by typed placeholders. Windows of a template are joined by hash.
 The windows that match in line must also use their placeholders alike: where the
 item repeats a value, the document repeats one, and where the item's values
-differ, so do the document's. A document leaks an item when the matched windows cover enough
-of the item.
+differ, so do the document's.
+
+Windows that are mostly placeholders say too little to be matched as templates, and
+a name is not always told from the first word of a sentence. So the plain words of
+every window are joined as well, and a place in the item counts as matched by either
+form. A document leaks an item when enough of the item's places are matched, or
+enough of those that have a template.
 
 Before the join, a fixed-size bitmap of the benchmark's hashes drops nearly all
 windows of the documents where they are read; it never drops a match.
@@ -68,40 +73,47 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kinds, words, number | name | unit
 
 
-def windows(text: str | None, size: int, keep: np.ndarray | None) -> Iterator[tuple]:
-    """(hash, position, placeholder values) of windows with enough plain words.
+def windows(found: tuple[np.ndarray, np.ndarray, np.ndarray], size: int,
+            keep: np.ndarray | None) -> Iterator[tuple]:
+    """(hash, position, placeholder values) of a template's windows in both forms.
 
-    ``keep`` is the bitmap of wanted hashes, by their leading bits.
+    All windows come as plain words, without values. Those with placeholders, but
+    no more of them than plain words, also come as templates. ``keep`` is the
+    bitmap of wanted hashes, by their leading bits.
     """
-    kinds, words, slots = template(text)
-    hashes = ngram_hashes(kinds, size)
-    if not len(hashes):
+    kinds, words, slots = found
+    if len(words) < size:
         return
-    hashes = mix(hashes + np.uint64(size))
     before = np.concatenate(([0], np.cumsum(slots)))
-    wanted = 2 * (before[size:] - before[:-size]) <= size
-    if keep is not None:
-        wanted &= keep[hashes >> np.uint64(64 - _BITS)]
-    for i in np.flatnonzero(wanted).tolist():
-        inside = slots[i:i + size]
-        yield (int(hashes[i].view(np.int64)), i,
-               words[i:i + size][inside].view(np.int64).tolist())
+    held = before[size:] - before[:-size]
+    for form, values, wanted in ((0, words, held >= 0), (1, kinds, (held > 0) & (2 * held <= size))):
+        hashes = mix(ngram_hashes(values, size) + np.uint64(2 * size + form))
+        if keep is not None:
+            wanted = wanted & keep[hashes >> np.uint64(64 - _BITS)]
+        for i in np.flatnonzero(wanted).tolist():
+            inside = slots[i:i + size] & bool(form)
+            yield (int(hashes[i].view(np.int64)), i,
+                   words[i:i + size][inside].view(np.int64).tolist())
 
 
 def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text",
                       window: int = WINDOW) -> DataFrame:
-    """Windows of every item, with the count of the item's windows."""
+    """Windows of every item, with the counts of its places and of those with a template."""
     kind = items.schema[id_col].dataType.simpleString()
 
     def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
         for key, text in rows:
-            size = min(window, len(template(text)[0]))
-            found = list(windows(text, size, None)) if size else []
-            for code, place, values in found:
-                yield key, size, len(found), code, place, values
+            found = template(text)
+            size = min(window, len(found[0]))
+            if not size:
+                continue
+            before = np.concatenate(([0], np.cumsum(found[2])))
+            typed = 2 * (before[size:] - before[:-size]) <= size
+            for code, place, values in windows(found, size, None):
+                yield (key, size, len(typed), int(typed.sum()), code, place, bool(typed[place]), values)
 
-    return map_rows(items, [id_col, text_col], f"`{id_col}` {kind}, size int, n_windows int, "
-                    "code long, item_place int, item_values array<long>", cut)
+    return map_rows(items, [id_col, text_col], f"`{id_col}` {kind}, size int, n_windows int, n_typed int, "
+                    "code long, item_place int, typed boolean, item_values array<long>", cut)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -120,26 +132,30 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
         wanted = np.unpackbits(packed.value).astype(bool)
         for key, text in rows:
+            words = template(text)
             for size in sizes:
-                for found in windows(text, size, wanted):
+                for found in windows(words, size, wanted):
                     yield key, size, *found
 
     found = map_rows(docs, [id_col, text_col], f"`{id_col}` {kind}, size int, code long, "
                      "doc_place int, doc_values array<long>", cut)
     matched = (found.join(cut_items, ["code", "size"])
-               .groupBy(id_col, item_col, "n_windows",
+               .groupBy(id_col, item_col, "n_windows", "n_typed",
                         (F.col("doc_place") - F.col("item_place")).alias("shift"))
-               .agg(F.collect_set("item_place").alias("places"), F.min("doc_place").alias("first"),
+               .agg(F.collect_set(F.struct("item_place", "typed")).alias("places"), F.min("doc_place").alias("first"),
                     F.array_distinct(F.flatten(F.collect_set(
                         F.arrays_zip("doc_values", "item_values")))).alias("pairs")))
     used_alike = F.expr("size(pairs) = size(array_distinct(pairs.doc_values))"
                         " AND size(pairs) = size(array_distinct(pairs.item_values))")
+    typed_place = F.when(F.col("place.typed"), F.col("place.item_place"))
     return (matched.where(used_alike)
-            .select(id_col, item_col, "n_windows", "first", F.explode("places").alias("place"))
-            .groupBy(id_col, item_col, "n_windows")
-            .agg(F.count_distinct("place").alias("n_matched"), F.min("first").alias("first_word"))
-            .withColumn("share", F.col("n_matched") / F.col("n_windows"))
-            .where(F.col("share") >= min_share))
+            .select(id_col, item_col, "n_windows", "n_typed", "first", F.explode("places").alias("place"))
+            .groupBy(id_col, item_col, "n_windows", "n_typed")
+            .agg(F.count_distinct("place.item_place").alias("n_matched"),
+                 F.count_distinct(typed_place).alias("typed_matched"), F.min("first").alias("first_word"))
+            .withColumn("share", F.greatest(F.col("n_matched") / F.col("n_windows"),
+                                            F.try_divide("typed_matched", "n_typed")))
+            .where(F.col("share") >= min_share).drop("n_typed", "typed_matched"))
 
 
 def drop_leaking_documents(docs: DataFrame, items: DataFrame, text_col: str = "text",
