@@ -7,6 +7,9 @@ that keeps, for every character it writes, the source characters it stands for.
 Spans found in the plain form are mapped back, so every span reported is one of
 the text as given. A disguised span is added only where no plain one lies.
 
+"joe at site.org" is an address and "meet at site.org" is not: a spelled "at" before
+a domain with plain dots is taken for a sign unless an ordinary word stands before it.
+
 Cases: a NULL or empty text has no spans; repeated rows give the same spans; an
 empty table gives no rows. Spans count code points, end exclusive.
 """
@@ -26,6 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, end, index into KINDS
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
+_ALNUM = re.compile(r"[A-Za-z0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number is only looked for where its run of digits starts, which keeps long
 # runs linear and changes no match.
@@ -50,13 +54,31 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 # Non-ASCII characters below U+0250 are mostly accented Latin letters.
 _FOREIGN = re.compile("[ı­ɐ-῿ -⁯−。＀-￯\U0001d7ce-\U0001d7ff]")
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
-_SPELLED = re.compile(rf"(?<!\w)(?:{_DIGIT_WORD}|[0-9])(?:[ ,.-]{{1,2}}(?:{_DIGIT_WORD}|[0-9]))"
-                      r"{6,}(?!\w)", re.IGNORECASE)
-_SPELLED_PART = re.compile(rf"{_DIGIT_WORD}|[0-9]", re.IGNORECASE)
+# Digit words and numerals in a row.
+_SPELLED = re.compile(rf"(?<!\w)(?:{_DIGIT_WORD}|[0-9]+)(?:[ ,.()-]{{1,2}}(?:{_DIGIT_WORD}|[0-9]+))+(?!\w)",
+                      re.IGNORECASE)
+MIN_SPELLED_DIGITS = 7
+_SPELLED_PART = re.compile(rf"{_DIGIT_WORD}|[0-9]+", re.IGNORECASE)
 _PLUS = re.compile(r"(?<!\w)plus (?=[0-9])", re.IGNORECASE)
 _BRACKETED = re.compile(r"[ ]{0,2}[\[({<][ ]{0,2}(at|@|dot|\.)[ ]{0,2}[\])}>][ ]{0,2}", re.IGNORECASE)
-_WORDED = re.compile(r"(?<=[A-Za-z0-9]) (at) (?=[A-Za-z0-9-]+(?:\.| dot )[A-Za-z0-9-])"
-                     r"|(?<=[A-Za-z0-9]) (dot) (?=[A-Za-z0-9])", re.IGNORECASE)
+_WORDED = re.compile(r" (?:([aA][tT]) (?=([A-Za-z0-9-]+(?:(?:\.| [dD][oO][tT] )[A-Za-z0-9-]+)+))"
+                     r"|[dD][oO][tT] (?=[A-Za-z0-9]))")
+_TOP_DOMAIN = re.compile(r"\.(?:[a-z]{2,}|[A-Z]{2,})$")
+#: Words that stand before "at" and a site's name in prose.
+BEFORE_AT = frozenset(
+    "a about again aimed all am and any anything are arrive arrived article available back based be been begin "
+    "begins blog book bought but buy buying check click come crash currently data defined described details "
+    "developed directly documentation donate download downloaded downloads early else error event everything "
+    "exception explained fail failed fails file files find first for found free from further get go good had has "
+    "have he held her here him hosted how i if in is it items join jobs just later launched learn line listed live "
+    "located log login look looked looking looks made me meet meeting meets met more music not now of off on "
+    "online only open or order ordered out over page people photos play please podcast point post posted posts "
+    "price prices published purchase purchased read reading register registered released report reserve review "
+    "reviews see seen sell shop shopping shown sign site sold something start started starting starts stay stop "
+    "store stories story stream streaming subscribe talk that the them then there these they this those ticket "
+    "tickets today together tomorrow tonight up updates us version video videos view visit was watch watching we "
+    "website welcome were what when where which who work worked working works write writes written yesterday "
+    "you".split())
 
 
 def _luhn(digits: str) -> bool:
@@ -134,13 +156,15 @@ def _plain_letters(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _plain_digits(text: str) -> Iterator[tuple[int, int, str]]:
     for run in _SPELLED.finditer(text):
-        parts = list(_SPELLED_PART.finditer(text, *run.span()))
-        if any(not part[0].isdigit() for part in parts):
-            for i, part in enumerate(parts):
-                end = parts[i + 1].start() if i + 1 < len(parts) else part.end()
-                yield part.start(), part.end(), DIGIT_WORDS.get(part[0].lower(), part[0])
-                if end > part.end():
-                    yield part.end(), end, ""
+        if run[0].lower() != run[0].upper():  # not numerals alone
+            parts = [(*part.span(), DIGIT_WORDS.get(part[0].lower(), part[0]))
+                     for part in _SPELLED_PART.finditer(text, *run.span())]
+            if sum(len(digits) for *_, digits in parts) < MIN_SPELLED_DIGITS:
+                continue
+            for (start, end, digits), (after, _, others) in zip(parts, [*parts[1:], (0, 0, "")]):
+                yield start, end, digits
+                if len(digits) == len(others) == 1:
+                    yield end, after, ""
 
 
 def _plain_signs(text: str) -> Iterator[tuple[int, int, str]]:
@@ -150,7 +174,16 @@ def _plain_signs(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _plain_sign_words(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _WORDED.finditer(text):
-        yield *m.span(), "@" if m[1] else "."
+        start = m.start()
+        if not (start and _ALNUM.match(text, start - 1)):
+            continue
+        if not m[1]:
+            yield *m.span(), "."
+            continue
+        while start and _LOCAL.match(text, start - 1):
+            start -= 1
+        if " " in m[2] or _TOP_DOMAIN.search(m[2]) and text[start:m.start()].lower() not in BEFORE_AT:
+            yield *m.span(), "@"
 
 
 def disguised_spans(text: str) -> list[Span]:
@@ -161,8 +194,7 @@ def disguised_spans(text: str) -> list[Span]:
     plain.rewrite(_plain_digits(plain.text))
     plain.rewrite((*m.span(), "+") for m in _PLUS.finditer(plain.text))
     plain.rewrite(_plain_signs(plain.text))
-    if re.search(" dot ", plain.text, re.IGNORECASE):
-        plain.rewrite(_plain_sign_words(plain.text))
+    plain.rewrite(_plain_sign_words(plain.text))
     if plain.text == text:
         return []
     return [(plain.starts[a], plain.ends[b - 1], kind) for a, b, kind in plain_spans(plain.text)]
