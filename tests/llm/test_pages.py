@@ -64,6 +64,27 @@ def test_damaged_archives_lose_only_damaged_records(packed):
     assert edges[0] == 0 and edges[-1] == len(data) and edges[1:-1:2] == edges[2::2]
 
 
+def test_all_records_of_a_member_are_read():
+    # The archives are made up and then corrupted on purpose.
+    rng = random.Random(8)
+    payloads = [bytes(rng.randrange(256) for _ in range(300)) for _ in range(9)]
+    records = [archives.record(i, f"u{i}", p, len(p), hashlib.sha1(p).hexdigest(), None, "d")
+               for i, p in enumerate(payloads)]
+
+    def read(data: bytes) -> tuple[list[int], int]:
+        found = list(archives.salvage(data))
+        return ([payloads.index(block.partition(b"\r\n\r\n")[2]) for _, _, headers, block in found if headers],
+                sum(headers is None for _, _, headers, _ in found))
+
+    whole = archives.member(b"".join(records))
+    assert read(whole) == (list(range(9)), 0)
+    assert read(b"".join(archives.member(b"".join(records[i:i + 3])) for i in (0, 3, 6))) == (list(range(9)), 0)
+    broken = records[4].replace(payloads[4][:50], bytes(50))
+    assert read(archives.member(b"".join([*records[:4], broken, *records[5:]]))) == ([0, 1, 2, 3, 5, 6, 7, 8], 1)
+    kept, gaps = read(whole[:len(whole) // 2])
+    assert kept == [0, 1, 2, 3] and gaps == 1
+
+
 def test_archive_members_end_with_zero():
     for content in (b"", b"x", bytes(17_000_000)):
         packed = archives.member(content)

@@ -8,7 +8,9 @@ refer to it.
 The reader checks every member and record: checksum, headers, length and payload
 digest. After a failed check it searches for the next valid member, or the next
 version line in uncompressed archives, and goes on from there; the bytes between
-are reported as a gap with the reason.
+are reported as a gap with the reason. A member may hold any number of records:
+its content is read like an uncompressed archive, also up to the place where a
+damaged member breaks off. Records and gaps inside a member have the member's bytes.
 
 Cases: a NULL payload is stored as an empty one; rows with an equal id and
 payload are each stored; a row without an id gets a record without a number; an
@@ -116,16 +118,51 @@ def parse_record(data: bytes, start: int = 0) -> tuple[int, dict[str, str], byte
     return stop + 4, headers, block
 
 
-def unpack_member(data: bytes, start: int) -> tuple[int, bytes]:
-    """End and content of the gzip member at ``start``, read in small pieces."""
+def unpack_member(data: bytes, start: int) -> tuple[int, bytes, str]:
+    """End, content and damage of the gzip member at ``start``, read in small pieces.
+
+    A damaged member has the content that comes before the damage.
+    """
     reader, parts, place = zlib.decompressobj(31), [], start
     while not reader.eof:
         piece = data[place:place + 16384]
         if not piece:
-            raise ValueError("cut short")
-        parts.append(reader.decompress(piece))
+            return place, b"".join(parts), "cut short"
+        before = reader.copy()
+        try:
+            parts.append(reader.decompress(piece))
+        except zlib.error as error:
+            try:
+                for at in range(len(piece)):
+                    parts.append(before.decompress(piece[at:at + 1]))
+            except zlib.error:
+                pass
+            return place, b"".join(parts), str(error)
         place += len(piece)
-    return place - len(reader.unused_data), b"".join(parts)
+    return place - len(reader.unused_data), b"".join(parts), ""
+
+
+def find_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
+    """Like ``salvage``, for uncompressed content."""
+    place, gap, reason = 0, -1, ""
+    while place < len(data):
+        try:
+            end, *found = parse_record(data, place)
+        except ValueError as error:
+            if gap < 0:
+                gap, reason = place, str(error)
+            after = _VERSION.search(data, place + 1)
+            if not after:
+                break
+            place = after.start()
+            continue
+        if gap >= 0:
+            yield gap, place, None, reason
+            gap = -1
+        yield place, end, *found
+        place = end
+    if gap >= 0:
+        yield gap, len(data), None, reason
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
@@ -134,33 +171,29 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     Gaps come between them as (start, end, None, reason). Works on archives of
     gzip members and on uncompressed ones.
     """
+    if not (data.startswith(_MEMBER) or _MEMBER in data and not _VERSION.search(data)):
+        yield from find_records(data)
+        return
     place, gap, reason = 0, -1, ""
-    packed = data.startswith(_MEMBER) or _MEMBER in data and not _VERSION.search(data)
-    while place < len(data):
-        try:
-            if packed:
-                end, content = unpack_member(data, place)
-                found = parse_record(content)[1:] if content else None
-            else:
-                end, *found = parse_record(data, place)
-        except (ValueError, zlib.error) as error:
+    saved: list[tuple] = []
+    while 0 <= place < len(data):
+        end, content, damage = unpack_member(data, place)
+        if damage:
             if gap < 0:
-                gap, reason = place, str(error)
-            if packed:
-                place = data.find(_MEMBER, place + 1)
-            else:
-                after = _VERSION.search(data, place + 1)
-                place = after.start() if after else -1
-            if place < 0:
-                break
+                gap, reason = place, damage
+            # What the damage cuts off or follows at once is not trusted.
+            saved += [found for _, stop, *found in find_records(content) if found[0] and stop < len(content)]
+            place = data.find(_MEMBER, place + 1)
             continue
         if gap >= 0:
+            yield from ((gap, place, *found) for found in saved)
             yield gap, place, None, reason
-            gap = -1
-        if found:
+            gap, saved = -1, []
+        for _, _, *found in find_records(content):
             yield place, end, *found
         place = end
     if gap >= 0:
+        yield from ((gap, len(data), *found) for found in saved)
         yield gap, len(data), None, reason
 
 
