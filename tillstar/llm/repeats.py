@@ -17,7 +17,9 @@ The corpus is indexed in batches, in order of its ids (:class:`PassageIndex`):
    the earliest is indexed. Two levels of one size merge into one of twice the
    size, so that an entry is written again only when the corpus has doubled.
 2. Where the surroundings of an anchor differ, entries may still share some
-   strings. Only for them is the text fetched and every string compared.
+   strings. Only for them is the text fetched and every string compared: anchor by
+   anchor, or, where an anchor stands in very many texts, string by string. Of equal
+   strings read by one task only the earliest is then sent on.
 3. Each document is put together from what is left.
 
 Cases: a NULL or empty text, and one shorter than ``LENGTH`` bytes, loses nothing;
@@ -53,6 +55,11 @@ _INVERSE = np.cumprod(np.full(_BLOCK + 1, pow(_BASE, -1, 1 << 64), np.uint64))
 #: Bytes of texts whose entries are dealt out together.
 _BATCH_BYTES = 1 << 25
 _LAST_ID = (1 << 63) - 1
+#: About the most differing texts around one anchor that a task compares at once.
+MAX_TEXTS = 4096
+#: Strings of crowded anchors that a task sorts at a time.
+_BATCH_STRINGS = 1 << 20
+_CROWD_BITS = 20
 
 # Columns of packed arrays: index entries, runs that repeat as a whole, and runs
 # whose strings are to be compared one by one.
@@ -220,35 +227,70 @@ def _unpacked(columns: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tu
     return read
 
 
+def _runs(ids: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+    """Strings as runs of neighbouring starts: ids, first starts and counts."""
+    if len(ids):
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        new = (np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(starts, prepend=-9) != 1)
+        at = np.flatnonzero(new)
+        yield ids[at], starts[at], np.diff(at, append=len(ids))
+
+
+def _sorted_strings(texts: list[tuple]) -> tuple[np.ndarray, ...]:
+    """Hash, id and start of every string of (id, start, text), and which are not the first of their hash."""
+    hashes = [string_hashes(text) for _, _, text in texts]
+    sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
+    codes = np.concatenate(hashes)
+    ids = np.repeat([t[0] for t in texts], sizes)
+    starts = np.repeat([t[1] for t in texts], sizes) + np.arange(len(codes)) - np.repeat(
+        np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((starts, ids, codes))
+    return codes[order], ids[order], starts[order], ~_changes(codes[order])
+
+
+def _first_strings(texts: list[tuple]) -> Iterator[tuple]:
+    """Rows for ``_compare_strings``: the earliest of equal strings, and runs known to repeat."""
+    codes, ids, starts, again = _sorted_strings(texts)
+    for found in _runs(ids[again], starts[again]):
+        yield from ((key, key, start, count, None) for key, start, count in zip(*(c.tolist() for c in found)))
+    first = [c[~again].tolist() for c in (codes.view(np.int64), ids, starts)]
+    yield from ((code, key, start, 0, None) for code, key, start in zip(*first))
+
+
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
-    """Starts of strings that also start earlier, among entries with one anchor."""
-    def flush(rows: list[tuple]) -> Iterator[tuple]:
-        hashes = [string_hashes(text) for _, _, _, text in rows]
-        sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
-        codes = np.concatenate(hashes)
-        ids = np.repeat([r[1] for r in rows], sizes)
-        starts = np.repeat([r[2] for r in rows], sizes) + np.arange(len(codes)) - np.repeat(
-            np.cumsum(sizes) - sizes, sizes)
-        order = np.lexsort((starts, ids, codes))
-        again = order[np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]) == 0)]
-        again = again[np.lexsort((starts[again], ids[again]))]
-        ids, starts = ids[again], starts[again]
-        if len(ids):  # neighbouring starts become one run
-            new = (np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(starts, prepend=-9) != 1)
-            at = np.flatnonzero(new)
-            yield ids[at], starts[at], np.diff(at, append=len(ids))
-
-    rows: list[tuple] = []
-    size = 0
+    """Runs of strings that also start earlier.
+
+    Rows come in order of key, id and start. A row with a text has its anchor as
+    key, one without has the hash of a single string; one with a count is a result.
+    """
+    def flush(texts: list[tuple]) -> Iterator[tuple]:
+        _, ids, starts, again = _sorted_strings(texts)
+        yield from _runs(ids[again], starts[again])
+
+    texts: list[tuple] = []
+    size, anchor, code = 0, None, None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > 1 << 22 and row[0] != rows[-1][0]:
-                yield from flush(rows)
-                rows, size = [], 0
-            rows.append(row)
+        keys, ids, starts, counts = (c.to_numpy() for c in batch.columns[:4])
+        known = counts > 0
+        if known.any():
+            yield ids[known], starts[known], counts[known]
+        single = batch.column(4).is_null().to_numpy(zero_copy_only=False)
+        alone = np.flatnonzero(single & ~known)
+        if len(alone):
+            codes = keys[alone]
+            again = alone[np.diff(codes, prepend=~codes[0] if code is None else code) == 0]
+            code = codes[-1]
+            yield from _runs(ids[again], starts[again])
+        for key, *row in zip(*(c.to_pylist() for c in batch.filter(pa.array(~single)).columns)):
+            if size > 1 << 22 and key != anchor:
+                yield from flush(texts)
+                texts, size = [], 0
+            anchor = key
+            texts.append((row[0], row[1], row[3]))
             size += len(row[3])
-    if rows:
-        yield from flush(rows)
+    if texts:
+        yield from flush(texts)
 
 
 class PassageIndex:
@@ -299,27 +341,59 @@ class PassageIndex:
         self._levels.append((1, table))
         self._scanned.append(self._paths[table])
 
+    def _crowded(self, scanned: DataFrame) -> np.ndarray:
+        """Bitmap, by leading bits, of the anchors with very many differing texts.
+
+        Another anchor with the same bits is only compared string by string, too.
+        """
+        # An anchor with more texts than allowed has at least this many in one batch.
+        least = max(2, MAX_TEXTS // len(self._scanned))
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+            for batch in batches:
+                found, counts = np.unique(_unpack(batch.column(0).to_pylist(), np.uint64), return_counts=True)
+                yield (np.unique(found[counts >= least] >> np.uint64(64 - _CROWD_BITS)).astype(np.int64),)
+
+        crowded = np.zeros(1 << _CROWD_BITS, bool)
+        leads = map_arrays(scanned, ["open_anchors"], "lead long", find).distinct().toPandas()["lead"]
+        crowded[leads.to_numpy(np.int64)] = True
+        return crowded
+
     def repeats(self, docs: DataFrame) -> DataFrame:
         """``id``, ``start`` and ``count``: runs of strings that also start earlier.
 
         ``docs`` are all documents added so far.
         """
-        scanned = self._spark.read.parquet(*self._scanned)
+        scanned = self._spark.read.schema(_schema(_ENTRY, _WHOLE, _OPEN)).parquet(*self._scanned)
+        packed = self._spark.sparkContext.broadcast(np.packbits(self._crowded(scanned)))
         whole = map_arrays(scanned, list(_WHOLE), "id long, start long, count long", _unpacked(_WHOLE))
         opened = (map_arrays(scanned, list(_OPEN), "anchor long, id long, start long, count long",
                              _unpacked(_OPEN))
                   .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")))
 
         def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
+            crowded = np.unpackbits(packed.value).astype(bool)
+            waiting: list[tuple] = []
+            size = 0
             for key, text, runs in rows:
                 raw = to_bytes(text)
                 for run in runs:
                     start = run["start"]
-                    yield run["anchor"], key, start, raw[start:start + run["count"] + LENGTH - 1]
+                    part = raw[start:start + run["count"] + LENGTH - 1]
+                    if not crowded[run["anchor"] >> 64 - _CROWD_BITS & (1 << _CROWD_BITS) - 1]:
+                        yield run["anchor"], key, start, 0, part
+                        continue
+                    waiting.append((key, start, part))
+                    size += run["count"]
+                    if size >= _BATCH_STRINGS:
+                        yield from _first_strings(waiting)
+                        waiting, size = [], 0
+            if waiting:
+                yield from _first_strings(waiting)
 
         texts = map_rows(docs.join(opened, "id"), ["id", "text", "runs"],
-                         "anchor long, id long, start long, text binary", cut)
-        texts = texts.repartition("anchor").sortWithinPartitions("anchor")
+                         "key long, id long, start long, count long, text binary", cut)
+        texts = texts.repartition("key").sortWithinPartitions("key", "id", "start")
         return whole.union(map_arrays(texts, texts.columns, "id long, start long, count long",
                                       _compare_strings))
 
