@@ -36,10 +36,8 @@ from tillstar.session import scratch_path
 
 #: The end of a text, as a word hash.
 END = mix(np.full(1, 0xE0D, np.uint64))[0]
-#: Mass taken from each counted pair for the pairs not counted, and the least
-#: count of a pair that is stored.
+#: Mass taken from each counted pair for the pairs not counted.
 DISCOUNT = 0.75
-MIN_PAIR_COUNT = 2
 #: About the most words of a shard, and of a block of documents in a task.
 SHARD_WORDS = 1 << 19
 BLOCK_WORDS = 1 << 19
@@ -215,7 +213,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mo
             yield pairs, counts
 
     pairs = (map_arrays(docs, columns, "pair long, n long", count_pairs)
-             .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_PAIR_COUNT))
+             .groupBy("pair").agg(F.sum("n").alias("n")))
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
         for shard, found, counts in shard_columns(batches):
@@ -273,7 +271,7 @@ def _in_shards(rows: DataFrame, shards: int, store) -> None:
 def _pair_level(path: str, shard: int) -> tuple[EliasFano, np.ndarray, np.ndarray] | None:
     system, place = _open(f"{path}/{shard}-pairs-bits.npy")
     if system.get_file_info(place).type == fs.FileType.NotFound:
-        return None  # no pair of this shard was frequent enough
+        return None  # no pair starts in this shard
     return (EliasFano.load(f"{path}/{shard}-pairs"), load_array(f"{path}/{shard}-shares.npy"),
             load_array(f"{path}/{shard}-left.npy"))
 
