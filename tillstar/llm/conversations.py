@@ -166,9 +166,9 @@ def repair_rows(rows: Iterator[tuple]) -> Iterable[tuple]:
 
 
 def _fault(text: Column, copy: Column) -> Column:
-    blanks = " \t\n\x0b\f\r"
-    return (F.when(F.btrim(text, F.lit(blanks)) == "", "blank").when(copy, "duplicate")
-            .when(~F.right(F.rtrim(text, F.lit(blanks)), F.lit(1)).isin(".", "!", "?"), "truncated"))
+    content = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return (F.when(content == "", "blank").when(copy, "duplicate")
+            .when(~F.right(content, F.lit(1)).isin(".", "!", "?"), "truncated"))
 
 
 def repair_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.archives import read_archives, write_archives
 from tillstar.llm.bpe import read_rank_file, round_trip_digests
+from tillstar.llm.common_lines import drop_common_lines
 from tillstar.llm.decontaminate import find_leaks
 from tillstar.llm.licences import find_licences
 from tillstar.llm.main_text import extract_main_text
@@ -88,3 +89,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that stand earlier."""
     return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def document_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents share."""
+    return drop_common_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
