@@ -65,6 +65,7 @@ class LineRuns:
         self._spark = spark
         self._least = least_documents
         self._chars = max(1, least_chars)
+        # As many as a shuffle has partitions: runs then meet, and are written, without another.
         self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._levels: list[tuple[int, str]] = []
         self._tables: list[str] = []
@@ -79,7 +80,7 @@ class LineRuns:
     def _store(self, run: DataFrame) -> str:
         table = f"line_run_{uuid.uuid4().hex}"
         self._tables.append(table)
-        (run.write.bucketBy(self._buckets, "hash").sortBy(*_HASH)
+        (run.write.bucketBy(self._buckets, *_HASH).sortBy(*_HASH)
          .option("path", scratch_path(self._spark, table)).saveAsTable(table))
         return table
 
@@ -95,8 +96,7 @@ class LineRuns:
         """Count the lines of new documents (one text column) against the runs."""
         keys = F.array_distinct(F.transform(_lines(texts[texts.columns[0]]), line_key))
         run = (texts.select(F.explode(_hashes(keys, self._chars)).alias("line")).where("line IS NOT NULL").select("line.*")
-               .groupBy("hash", "second_hash").agg(F.count("*").alias("documents"))
-               .repartition(self._buckets, "hash"))
+               .groupBy(*_HASH).agg(F.count("*").alias("documents")))
         self._compact()
         known = []
         for number, (_, table) in enumerate(self._levels):
