@@ -3,8 +3,8 @@
 The model is fitted to the distinct vectors, so that copies add no weight:
 
 1. Every task sums its vectors by dimension, then, in a second pass, the products of
-   their centred entries. Spark adds up these sums; only one number per pair of
-   dimensions reaches the driver. Sums of whole numbers are exact.
+   their centred entries. The tasks' sums are added up in a few more tasks, and only
+   theirs reach the driver. Sums of whole numbers are exact.
 2. The covariance is brought to tridiagonal form by Householder reflections. Counting
    sign changes (Sturm sequences) bisects each of the greatest eigenvalues, and inverse
    iteration gives its vector, kept at right angles to those of the same cluster.
@@ -34,6 +34,7 @@ from tillstar.session import ensure_checkpoint_dir
 CLUSTER = 1e-3
 #: Variances below this share of the greatest count as none.
 NO_VARIANCE = 1e-12
+_FINAL_TASKS = 8  # that add up the sums of all others
 _BLOCK = 1 << 22  # entries of a block of vectors in a task
 
 
@@ -162,17 +163,23 @@ def usable_vectors(vectors: DataFrame, vector_col: str) -> tuple[DataFrame, int]
 def _totals(vectors: DataFrame, length: int, kind: str,
             products: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Sum, over all vectors, of what ``products`` gives for a block of them."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+    def add(found: Iterator[np.ndarray]) -> Iterable[tuple]:
         total = None
-        for _, values in _blocks(batches, length):
-            found = products(values)
-            total = found if total is None else total + found
+        for values in found:
+            total = values if total is None else total + values
         if total is not None:
-            yield np.arange(total.size), total.ravel()
+            yield ([total.ravel()],)
 
-    rows = (map_arrays(vectors, vectors.columns, f"cell int, total {kind}", add)
-            .groupBy("cell").agg(F.sum("total").alias("total")).toPandas())
-    return rows.sort_values("cell")["total"].to_numpy()
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+        return add(products(values) for _, values in _blocks(batches, length))
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+        return add(np.array(row) for batch in batches for row in batch.column(0).to_pylist())
+
+    # One sum per task, then one per final task.
+    sums = map_arrays(vectors, vectors.columns, f"total array<{kind}>", add_blocks).repartition(_FINAL_TASKS)
+    return np.sum([row.total for row in map_arrays(sums, ["total"], f"total array<{kind}>", add_sums).collect()],
+                  axis=0)
 
 
 def covariance(vectors: DataFrame, length: int, transform: Callable[[np.ndarray], np.ndarray],
