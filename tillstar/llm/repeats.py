@@ -326,8 +326,11 @@ class PassageIndex:
     def _level(self, table: str, name: str) -> DataFrame:
         return self._spark.table(table).select("part", F.struct(*_ENTRY).alias(name))
 
-    def add(self, docs: DataFrame) -> None:
-        """Index documents (``id``, ``text``) with ids greater than all before them."""
+    def add(self, docs: DataFrame, last: bool = False) -> None:
+        """Index documents (``id``, ``text``) with ids greater than all before them.
+
+        After the ``last`` ones nothing more can be added, so that their entries are not stored.
+        """
         while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
             (size, newer), (_, older) = self._levels.pop(), self._levels.pop()
             both = self._level(older, "older").join(self._level(newer, "newer"), "part", "full")
@@ -337,7 +340,8 @@ class PassageIndex:
                 .agg(F.collect_list(F.struct("known", *_ENTRY)).alias("fresh")))
         for number, (_, table) in enumerate(self._levels):
             rows = rows.join(self._level(table, f"level{number}"), "part", "left")
-        table = self._store(map_rows(rows, rows.columns, _schema(_ENTRY, _WHOLE, _OPEN), _scan))
+        scanned = map_rows(rows, rows.columns, _schema(_ENTRY, _WHOLE, _OPEN), _scan)
+        table = self._store(scanned.drop(*_ENTRY) if last else scanned)
         self._levels.append((1, table))
         self._scanned.append(self._paths[table])
 
@@ -408,7 +412,7 @@ def find_repeats(docs: DataFrame, id_col: str, text_col: str, batches: int = BAT
     with PassageIndex(docs.sparkSession) as index:
         for low, high in zip(edges, edges[1:]):
             batch = docs if low is None else docs.where(F.col("id") > low)
-            index.add(batch if high is None else batch.where(F.col("id") <= high))
+            index.add(batch if high is None else batch.where(F.col("id") <= high), last=high is None)
         return index.repeats(docs)
 
 
