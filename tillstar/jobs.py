@@ -24,8 +24,8 @@ from tillstar.operators import (baskets, checks, cleanse, components, enrich, pa
                                 profiles, sketches, star, versions)
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.operators.segments import customer_cohort_retention, customer_rfm_segments
-from tillstar.plans import reports, warehouse
-from tillstar.schemas import PRODUCTS
+from tillstar.plans import history, publishing, reports, warehouse
+from tillstar.schemas import PRODUCT_COLUMNS, PRODUCTS
 from tillstar.session import scratch_path
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import read_master_csv, write_master_csv
@@ -33,6 +33,7 @@ from tillstar.sources.tables import INPUT_COLUMNS, Sources
 
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
 DEFAULT_AS_OF = dt.datetime(2020, 1, 1)
+RELEASE_TIMES = (dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1))
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -278,12 +279,46 @@ def check_primary_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_columns(warehouse.staged_enriched(built_warehouse(spark, data_dir)))
+    """Column faults of the enriched feed, judged before any amount is narrowed."""
+    src = Sources(spark, data_dir)
+    return checks.check_columns(enrich.enrich_transactions(
+        src.txn_feed, src.customer_master, cleaned_products(src), exact=True))
+
+
+def rebuild_versioned_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return history.rebuild_versioned_warehouse(
+        new_warehouse(spark, "versioned"), src.txn_feed, src.customer_master, src.product_master,
+        src.product_changes)
+
+
+def recover_unmatched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return history.recover_unmatched_sales(
+        new_warehouse(spark, "recovered"), src.txn_feed, src.customer_master, src.product_master,
+        src.product_changes)
+
+
+def publish_warehouse_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star as known at two times and count what the second changed."""
+    src = Sources(spark, data_dir)
+    wh = new_warehouse(spark, "releases")
+    published = []
+    for at in RELEASE_TIMES:
+        products = versions.product_master_as_of(src.product_master, src.product_changes, at)
+        received = src.txn_feed.filter(F.col("received_at") <= ntz_literal(at))
+        published.append(publishing.publish_release(wh, star.build_star(enrich.enrich_transactions(
+            received, src.customer_master, products.select(*PRODUCT_COLUMNS)))))
+    return publishing.release_changes(*(publishing.released_star(wh, number) for number in published))
 
 
 # ---------------------------------------------------------------- reports
 
 
+def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.publish_reports(built_star(spark, data_dir), scratch_path(spark, "reports"))
+
+
 def _report_job(report, **params):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(built_star(spark, data_dir), **params)

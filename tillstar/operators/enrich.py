@@ -23,30 +23,33 @@ def price_sale(price, quantity):
     return (price * quantity).cast(MONEY)
 
 
-def enriched_columns(df: DataFrame) -> DataFrame:
-    """Project a joined sale/customer/product frame to the enriched columns."""
+def enriched_columns(df: DataFrame, *extra: str, exact: bool = False) -> DataFrame:
+    """Project a joined sale/customer/product frame to the enriched columns, and
+    ``extra`` ones. ``exact`` leaves the amount as wide as the product of its factors."""
+    price, quantity = F.col("product_price"), F.col("quantity")
     return df.select(
         *TRANSACTION_COLUMNS, "customer_name", "gender", "product_name", "product_price",
         "supplier_id", normalize_supplier_name(F.col("supplier_name")).alias("supplier_name"),
         "store_id", "store_name",
-        price_sale(F.col("product_price"), F.col("quantity")).alias("total_sale"),
-    ).select(*ENRICHED_COLUMNS)
+        (price * quantity if exact else price_sale(price, quantity)).alias("total_sale"), *extra,
+    ).select(*ENRICHED_COLUMNS, *extra)
 
 
-def enrich_transactions(txns: DataFrame, customers: DataFrame,
-                        products: DataFrame) -> DataFrame:
+def enrich_transactions(txns: DataFrame, customers: DataFrame, products: DataFrame,
+                        exact: bool = False) -> DataFrame:
     """One enriched row per sale whose order time is set and whose customer and
     product both exist. Repeated sales stay repeated; zero and negative
     quantities pass.
 
     ``products`` is the cleaned master (DECIMAL prices, renumbered suppliers);
-    both masters must be unique on their keys.
+    both masters must be unique on their keys. With ``exact`` the amounts are not yet
+    narrowed to the staging type, so that checks can judge those too large for it.
     """
     sales = txns.filter(F.col("order_ts").isNotNull()).select(*TRANSACTION_COLUMNS)
     cust = customers.select("customer_id", "customer_name", "gender")
     prod = products.select("product_id", "product_name", "product_price", "supplier_id",
                            "supplier_name", "store_id", "store_name")
-    return enriched_columns(sales.join(cust, "customer_id").join(prod, "product_id"))
+    return enriched_columns(sales.join(cust, "customer_id").join(prod, "product_id"), exact=exact)
 
 
 def unmatched_transactions(txns: DataFrame, customers: DataFrame,

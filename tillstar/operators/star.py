@@ -82,13 +82,14 @@ def dim_order(enriched: DataFrame) -> DataFrame:
                            clock_columns(F.col("order_ts")).items()])
 
 
-def fact_sales(enriched: DataFrame) -> DataFrame:
-    """One row per enriched sale line with a supplier; NULL store ids kept."""
+def fact_sales(enriched: DataFrame, *extra: str) -> DataFrame:
+    """One row per enriched sale line with a supplier; NULL store ids kept.
+    ``extra`` columns are added at the end."""
     return (enriched.filter(F.col("supplier_id").isNotNull())
             .select("order_id", date_key(F.col("order_ts")).alias("date_id"),
                     "product_id", "customer_id", "store_id", "supplier_id",
-                    "quantity", "total_sale")
-            .select(*FACT_COLUMNS))
+                    "quantity", "total_sale", *extra)
+            .select(*FACT_COLUMNS, *extra))
 
 
 def build_star(enriched: DataFrame) -> Star:

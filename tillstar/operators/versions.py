@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import ntz_literal
-from tillstar.functions.text import clean_price, normalize_supplier_name
-from tillstar.operators.enrich import price_sale
-from tillstar.schemas import ENRICHED_COLUMNS, MONEY_SUM, TRANSACTION_COLUMNS
+from tillstar.functions.text import clean_price
+from tillstar.operators.enrich import enriched_columns, price_sale
+from tillstar.schemas import MONEY_SUM, TRANSACTION_COLUMNS
 
 _VERSION_COLUMNS = ["product_id", "product_name", "product_price", "supplier_id",
                     "supplier_name", "store_id", "store_name"]
@@ -104,20 +104,43 @@ def versions_in_force(sales: DataFrame, versions: DataFrame, at_col: str,
         .drop("_bucket")
 
 
-def asof_enrich_transactions(txns: DataFrame, customers: DataFrame,
-                             versions: DataFrame, bucket_months: int = 3) -> DataFrame:
+def asof_enrich_transactions(txns: DataFrame, customers: DataFrame, versions: DataFrame,
+                             bucket_months: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enrich sales with their customer and the product version in force at
-    each sale's ``received_at``; columns as in enrichment."""
+    each sale's ``received_at``; columns as in enrichment, and those of the
+    version that ``keep`` names."""
     sales = (txns.filter(F.col("order_ts").isNotNull())
              .select(*TRANSACTION_COLUMNS, "received_at")
              .join(customers.select("customer_id", "customer_name", "gender"), "customer_id"))
     matched = versions_in_force(sales, versions, "received_at", bucket_months, txns)
-    return matched.select(
-        *TRANSACTION_COLUMNS, "customer_name", "gender", "product_name", "product_price",
-        "supplier_id", normalize_supplier_name(F.col("supplier_name")).alias("supplier_name"),
-        "store_id", "store_name",
-        price_sale(F.col("product_price"), F.col("quantity")).alias("total_sale"),
-    ).select(*ENRICHED_COLUMNS)
+    return enriched_columns(matched, *keep)
+
+
+def numbered_versions(product_master: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """All versions with ``version_no``: 1, 2, 3 ... per product, those never in force included."""
+    order = Window.partitionBy("product_id").orderBy(
+        F.asc_nulls_first("valid_from"), F.asc_nulls_first("change_id"))
+    return (product_versions(product_master, product_changes)
+            .withColumn("version_no", F.row_number().over(order).cast("int")))
+
+
+def late_product_sales(txns: DataFrame, customers: DataFrame, product_master: DataFrame,
+                       product_changes: DataFrame) -> DataFrame:
+    """Sales that arrived before their product was known at all, enriched with its
+    first version; ``available_at`` is when that version came.
+
+    The product is in the change log only, and all its changes are later than the
+    sale's arrival; of changes at one instant the one with the larger id counts.
+    """
+    first = Window.partitionBy("product_id").orderBy("valid_from", F.desc("change_id"))
+    versions = (product_versions(product_master, product_changes).where("change_id IS NOT NULL")
+                .join(product_master.select("product_id"), "product_id", "left_anti")
+                .withColumn("_place", F.row_number().over(first)).where("_place = 1")
+                .withColumnRenamed("valid_from", "available_at"))
+    sales = txns.where("order_ts IS NOT NULL").select(*TRANSACTION_COLUMNS, "received_at")
+    known = customers.select("customer_id", "customer_name", "gender")
+    found = sales.join(versions, "product_id").where("received_at < available_at").join(known, "customer_id")
+    return enriched_columns(found, "available_at")
 
 
 def product_price_change_impact(txns: DataFrame, customers: DataFrame, product_master: DataFrame,

@@ -236,7 +236,8 @@ WITH store_days AS (
   GROUP BY ALL
 )
 SELECT store_name, year, quarter, CAST(SUM(day_sales) AS DECIMAL(20, 2)) AS total_sales
-FROM store_days NATURAL JOIN {database}.dim_store
+FROM store_days
+INNER JOIN {database}.dim_store USING (store_id)
 INNER JOIN {database}.dim_date USING (date_id)
 GROUP BY ALL
 """

@@ -97,7 +97,15 @@ class Warehouse:
         writer = df.write.mode("overwrite").format("parquet")
         if below:
             writer = writer.partitionBy(*below)
-        writer.save(f"{self.path(table)}/{column}={quote(str(value), safe=' ')}")
+        place = f"{self.path(table)}/{column}={quote(str(value), safe=' ')}"
+        writer.save(place)
+        if not below and self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            # Only the new partition is listed, however many there are.
+            literal = value if isinstance(value, int) else "'" + value.replace("'", "\\'") + "'"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS "
+                           f"PARTITION ({column} = {literal}) LOCATION '{place}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            return
         kind = LongType() if isinstance(value, int) else StringType()
         fields = [f for f in df.schema.fields if f.name not in below]
         schema = StructType([*fields, StructField(column, kind), *(df.schema[c] for c in below)])
