@@ -148,6 +148,13 @@ def test_text_after_an_icon_stays(icon):
     assert [block.text for block in blocks] == ["First.", "Second."]
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p title=it's>Hello there.</p><p>That's all.</p>", ["Hello there.", "That's all."]),
+    ('<a href="/x"">two</a>', ["two"]), ("<p title = 'a>b' class=c>one</p>", ["one"])])
+def test_stray_quotes_in_tags(html, texts):
+    assert [block.text for block in main_text.find_blocks(html)] == texts
+
+
 def test_main_text(spark, pages):
     page = ("<html><head><title>No</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a>"
             "<li><a href='/b'>News</a></ul></nav><article><h1>A  title &amp; more</h1><p>First <b>bold</b>\n"

@@ -34,6 +34,8 @@ from tillstar.llm.words import find_words, map_rows, mix, ngram_hashes, to_bytes
 #: Words of a window, and the share of an item's windows that makes a leak.
 WINDOW = 8
 MIN_SHARE = 0.5
+#: Fewest words of an item for which documents are dropped.
+MIN_ITEM_WORDS = 3
 
 UNITS = (b"mm cm m km in inch inches ft feet foot yd yard yards mile miles mg g kg gram grams "
          b"kilogram kilograms lb lbs pound pounds oz ounce ounces ml l liter liters litre litres "
@@ -159,16 +161,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 
 def drop_leaking_documents(docs: DataFrame, items: DataFrame, text_col: str = "text",
+                           item_text_col: str = "text", min_words: int = MIN_ITEM_WORDS,
                            **options) -> DataFrame:
     """The rows, with all their columns, whose text carries no item.
 
+    Items of fewer than ``min_words`` words are ordinary phrases and drop nothing;
+    ``find_leaks`` reports them.
     Texts are told apart by digest, so ids may be NULL or repeated.
     """
     key = "text_digest"
     while key in docs.columns:
         key += "_"
     digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    leaks = find_leaks(docs.select(digest.alias(key), docs[text_col]), items, key, text_col,
-                       **options)
+    long_enough = F.size(F.split(F.trim(item_text_col), r"\s+")) >= min_words
+    leaks = find_leaks(docs.select(digest.alias(key), docs[text_col]), items.where(long_enough), key, text_col,
+                       item_text_col=item_text_col, **options)
     return (docs.withColumn(key, digest)
             .join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns))

@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame
 
 from tillstar.llm.words import find_words, map_rows, to_bytes
 
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: Quotes count only after an equals sign, as in a browser.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 #: Tags that end a drawing that was left open, as in a browser.
 _NOT_DRAWN = ("b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|"
               "nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var")
@@ -54,6 +55,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Tags that end an open tag of their own kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
+#: Most blocks, padding included, of pages that are labelled together.
+BATCH_BLOCKS = 1 << 14
 PATH_SIZE, WORD_SIZE, FIGURES, HIDDEN = 64, 32, 6, 16
 INPUTS = PATH_SIZE + WORD_SIZE + FIGURES
 
@@ -156,7 +159,7 @@ class Labeller:
             self.weights |= {f"{side}_in": draw(INPUTS, 4 * HIDDEN),
                              f"{side}_state": draw(HIDDEN, 4 * HIDDEN), f"{side}_bias": bias}
 
-    def _read(self, side: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
+    def _read(self, side: str, x: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
         """Hidden states of (page, block, values); padding leaves the state as it is."""
         w = self.weights
         inner = x @ w[f"{side}_in"] + w[f"{side}_bias"]
@@ -170,7 +173,8 @@ class Labeller:
             on = mask[:, t, None]
             new = f * c + i * g
             top = np.tanh(new)
-            steps.append((t, h, c, i, f, o, g, top, on))
+            if learning:
+                steps.append((t, h, c, i, f, o, g, top, on))
             c = np.where(on, new, c)
             h = np.where(on, o * top, h)
             states[:, t] = h
@@ -182,7 +186,7 @@ class Labeller:
         return _sigmoid(states @ self.weights["out"] + self.weights["out_bias"])[:, :, 0]
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, wanted: np.ndarray) -> dict:
-        read = {side: self._read(side, x, mask) for side in "fb"}
+        read = {side: self._read(side, x, mask, learning=True) for side in "fb"}
         states = np.concatenate([read[side][0] for side in "fb"], axis=2)
         w = self.weights
         error = (_sigmoid(states @ w["out"] + w["out_bias"])[:, :, 0] - wanted) * mask / mask.sum()
@@ -323,8 +327,10 @@ def main_texts(pages: list[str | None], labeller: Labeller) -> list[str]:
     blocks = [find_blocks(page) for page in pages]
     texts = [""] * len(pages)
     order = sorted((i for i in range(len(pages)) if blocks[i]), key=lambda i: len(blocks[i]))
-    for at in range(0, len(order), 64):
-        some = order[at:at + 64]
+    while order:
+        # The longest page of a batch decides its size; a very long one is a batch of its own.
+        size = next((n for n in range(min(64, len(order)), 1, -1) if n * len(blocks[order[n - 1]]) <= BATCH_BLOCKS), 1)
+        some, order = order[:size], order[size:]
         scores = labeller.scores(*padded([features(blocks[i]) for i in some]))
         for i, row in zip(some, scores):
             texts[i] = "\n".join(b.text for b, score in zip(blocks[i], row) if score >= 0.5)

@@ -11,9 +11,10 @@ smallest of them. The steps:
 3. Classes that meet in a list form candidate groups, found as connected
    components of one edge per list entry, so no pairs are made.
 4. Each group is cut into blocks of bounded size, and every two blocks meet in
-   one task. There the overlap of retained values rules pairs out, the exact
-   similarity of full sets confirms links, and only the links that join
-   documents not yet joined are kept.
+   one task. There the retained values that two sets share rule most pairs out,
+   then their similarity as estimated from the smallest values of both sketches
+   together. The exact similarity of full sets confirms links, and only the
+   links that join documents not yet joined are kept.
 5. Components of the confirmed links name each document's group.
 
 Two sets at the least similarity fail to share the retained values asked for
@@ -42,7 +43,7 @@ from tillstar.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 SKETCH_SIZE = 32
-#: Share of retained values that two similar sets have in common at the least.
+#: Least estimate, from the sketches, for two sets that are similar enough.
 MIN_SHARED = 0.44
 #: Most documents, and about the most shingles, of a block.
 BLOCK_DOCUMENTS = 400
@@ -90,6 +91,19 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
             .union(groups.select("root", "root").distinct()))
 
 
+def estimate_similarity(sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Similarity of sets to another, from the smallest values of the two sketches' union.
+
+    Sketches are sorted; those of small sets are filled up with -1.
+    """
+    both = np.sort(np.hstack([sketches, np.broadcast_to(sketch, sketches.shape)]), axis=1)
+    real = both[:, 1:] >= 0
+    again = real & (both[:, 1:] == both[:, :-1])
+    distinct = (both[:, :1] >= 0) + np.cumsum(real & ~again, axis=1)
+    size = np.minimum(distinct[:, -1], SKETCH_SIZE)
+    return (again & (distinct <= SKETCH_SIZE)).sum(axis=1) / size
+
+
 def block_links(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
     """Links that join all similar sets, by exact similarity, without redundant ones.
 
@@ -107,6 +121,8 @@ def block_links(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int
     left_codes, left_owner = codes[common], owner[common]
     top = common & (rank < SKETCH_SIZE)
     top_codes, top_owner = codes[top], owner[top]
+    sketches = np.full((len(sets), SKETCH_SIZE), -1)
+    sketches[owner[rank < SKETCH_SIZE], rank[rank < SKETCH_SIZE]] = codes[rank < SKETCH_SIZE]
     waiting = np.ones(len(sets), bool)
     mark = np.zeros(len(counts), bool)
     links: list[tuple[int, int]] = []
@@ -123,6 +139,8 @@ def block_links(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int
             mark[own] = True
             likely = waiting & (shared >= np.maximum(
                 1, np.floor(np.minimum(retained, retained[one]) * MIN_SHARED)))
+            maybe = np.flatnonzero(likely)
+            likely[maybe] = estimate_similarity(sketches[maybe], sketches[one]) >= MIN_SHARED - 0.5 / SKETCH_SIZE
             if likely.any():
                 both = np.bincount(left_owner[mark[left_codes]], minlength=len(sets))
                 near = np.flatnonzero(

@@ -64,6 +64,9 @@ _BRACKETED = re.compile(r"[ ]{0,2}[\[({<][ ]{0,2}(at|@|dot|\.)[ ]{0,2}[\])}>][ ]
 _WORDED = re.compile(r" (?:([aA][tT]) (?=([A-Za-z0-9-]+(?:(?:\.| [dD][oO][tT] )[A-Za-z0-9-]+)+))"
                      r"|[dD][oO][tT] (?=[A-Za-z0-9]))")
 _TOP_DOMAIN = re.compile(r"\.(?:[a-z]{2,}|[A-Z]{2,})$")
+#: What tells an address spelled with "at" from prose: signs in the name, or such a word before it.
+_NAME_SIGN = re.compile(r"[0-9._%+]")
+_CONTACT = re.compile(r"\b(?:e-?mails?|mail|contact|reach|write to|address)\b[^.!?\n]{0,20}$", re.IGNORECASE)
 #: Words that stand before "at" and a site's name in prose.
 BEFORE_AT = frozenset(
     "a about again aimed all am and any anything are arrive arrived article available back based be been begin "
@@ -182,10 +185,19 @@ def _plain_sign_words(text: str) -> Iterator[tuple[int, int, str]]:
             continue
         while start and _LOCAL.match(text, start - 1):
             start -= 1
-        if " " in m[2] or _TOP_DOMAIN.search(m[2]) and text[start:m.start()].lower() not in BEFORE_AT:
+        if " " in m[2] or _TOP_DOMAIN.search(m[2]) and _is_name(text, start, m.start(), m.end() + len(m[2])):
             yield *m.span(), "@"
 
 
+def _is_name(text: str, start: int, end: int, site_end: int) -> bool:
+    """Whether what stands before "at" and a site is a mailbox, and not a word of the sentence."""
+    name = text[start:end]
+    if name.lower() in BEFORE_AT:
+        return False
+    alone = text[max(0, start - 1):start] in ("", "\n") and text[site_end:site_end + 1] in ("", "\n")
+    return bool(alone or _NAME_SIGN.search(name) or _CONTACT.search(text[max(0, start - 32):start]))
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that show only in the plain form, as spans of the source."""
     plain = Rewritten(text)
