@@ -24,7 +24,7 @@ from tillstar.operators import (baskets, checks, cleanse, components, enrich, pa
                                 profiles, sketches, star, versions)
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.operators.segments import customer_cohort_retention, customer_rfm_segments
-from tillstar.plans import history, publishing, reports, warehouse
+from tillstar.plans import history, publishing, reports, upkeep, warehouse
 from tillstar.schemas import PRODUCT_COLUMNS, PRODUCTS
 from tillstar.session import scratch_path
 from tillstar.sources.catalog import Warehouse
@@ -168,6 +168,12 @@ def enrich_feed_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  cleaned_products(src))
 
 
+def recover_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return upkeep.recover_rejected_lines(new_warehouse(spark, "repaired"), src.feed_lines,
+                                         src.customer_master, cleaned_products(src))
+
+
 def feed_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return warehouse.feed_reconciliation(src.feed_lines, src.customer_master,
@@ -389,6 +395,11 @@ def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFra
     return customer_cohort_retention(s.fact, s.dim_date)
 
 
+def customer_product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.publish_recommendations(new_warehouse(spark, "recommendations"),
+                                              built_star(spark, data_dir))
+
+
 def customer_rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = built_star(spark, data_dir)
     return customer_rfm_segments(s.fact, s.dim_date)

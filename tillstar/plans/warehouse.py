@@ -36,6 +36,8 @@ from tillstar.sources.feed_files import read_feed_files
 LOAD_ID = "load_id"
 ENRICHED_TABLE = "enriched_sales"
 STARTED_LOADS = "started_feed_loads"
+MERGED_SALES = "merged_sales"
+MERGES = "finished_merges"
 STAGED_ENRICHED = T.StructType(ENRICHED_SALES.fields + [T.StructField(LOAD_ID, T.StringType())])
 
 
@@ -97,8 +99,22 @@ def append_enriched(wh: Warehouse, enriched: DataFrame, load_id: str) -> None:
 
 
 def staged_enriched(wh: Warehouse) -> DataFrame:
-    """All enriched sales of the staging table (without the load id)."""
-    return wh.table(ENRICHED_TABLE).select(*ENRICHED_COLUMNS)
+    """All enriched sales (without the load id), each once.
+
+    Loads that :func:`tillstar.plans.upkeep.merge_stream_batches` has merged are read
+    from the merged files. Their own partitions are left out by a filter on the load
+    id, so their small files are not opened.
+    """
+    sales = wh.table(ENRICHED_TABLE)
+    if not wh.exists(MERGES):
+        return sales.select(*ENRICHED_COLUMNS)
+    # One row a stream.
+    merges = (wh.table(MERGES, refresh=True).groupBy("stream")
+              .agg(F.max("last_load").alias("last_load"), F.max("merge").alias("merge")).collect())
+    for row in merges:
+        sales = sales.where(~F.col(LOAD_ID).between(f"{row.stream}-", row.last_load))
+    merged = wh.table(MERGED_SALES).where(F.col("merge") <= max(row.merge for row in merges))
+    return sales.select(*ENRICHED_COLUMNS).unionByName(merged.select(*ENRICHED_COLUMNS))
 
 
 # ---------------------------------------------------------------- feed ingestion
