@@ -52,10 +52,10 @@ def frequent_basket_itemsets(fact: DataFrame, min_support: int = 20,
     """Sets of 1 to ``max_size`` products contained in at least ``min_support``
     baskets, found level by level (Apriori).
 
-    Level L+1 extends each frequent L-set of a basket with a larger product of
-    the same basket; only products that are frequent on their own take part,
-    since a set is never more frequent than its members. Levels are
-    checkpointed to the session's checkpoint folder.
+    Two frequent sets of a basket that differ in their last product make a set of
+    the next level. It is kept only if all its parts are frequent as well, since a
+    set is never more frequent than its parts. Levels are checkpointed to the
+    session's checkpoint folder.
     """
     basket_rows = baskets(fact)
     items = frequent_items(basket_rows, min_support).checkpoint()
@@ -67,11 +67,16 @@ def frequent_basket_itemsets(fact: DataFrame, min_support: int = 20,
     for size in range(2, max_size + 1):
         # Each level is written to the checkpoint folder once, so the next
         # level starts from stored rows instead of re-deriving earlier ones.
-        extended = (occurrences.join(kept, "order_id")
-                    .filter(F.col("product_id") > F.element_at("items", -1))
-                    .select("order_id", F.concat("items", F.array("product_id"))
-                            .alias("items"))
-                    .checkpoint())
+        sets = occurrences.select("order_id", F.slice("items", 1, size - 2).alias("shared"),
+                                  F.element_at("items", -1).alias("last"))
+        extended = (sets.join(sets.withColumnRenamed("last", "next"), ["order_id", "shared"])
+                    .where("next > last")
+                    .select("order_id", F.concat("shared", F.array("last", "next")).alias("items")))
+        for at in range(1, size - 1):
+            part = F.concat(F.slice("items", 1, at - 1), F.slice("items", at + 1, size - at))
+            extended = extended.withColumn("part", part).join(
+                levels[-1].select(F.col("items").alias("part")), "part", "left_semi").drop("part")
+        extended = extended.checkpoint()
         counts = (extended.groupBy("items").agg(F.count(F.lit(1)).alias("support_count"))
                   .filter(F.col("support_count") >= min_support))
         levels.append(counts.select("items", F.lit(size).alias("size"),
