@@ -24,11 +24,12 @@ from tillstar.operators import (baskets, checks, cleanse, components, enrich, pa
                                 profiles, sketches, star, versions)
 from tillstar.operators.forecast import product_demand_forecast
 from tillstar.operators.segments import customer_cohort_retention, customer_rfm_segments
-from tillstar.plans import history, publishing, reports, upkeep, warehouse
-from tillstar.schemas import PRODUCT_COLUMNS, PRODUCTS
+from tillstar.plans import expiry, history, keyed, publishing, reports, upkeep, warehouse
+from tillstar.schemas import PRODUCT_COLUMNS, PRODUCTS, TRANSACTION_COLUMNS
 from tillstar.session import scratch_path
 from tillstar.sources.catalog import Warehouse
 from tillstar.sources.delimited import read_master_csv, write_master_csv
+from tillstar.sources.feed_files import read_feed_files, write_feed_file
 from tillstar.sources.tables import INPUT_COLUMNS, Sources
 
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
@@ -149,6 +150,13 @@ def reject_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.reject_transactions(Sources(spark, data_dir).feed_lines)
 
 
+def merge_feed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of all feed files in one file, in time order, read back with its line numbers."""
+    path = scratch_path(spark, "merged_feed")
+    write_feed_file(parse.parse_transactions(Sources(spark, data_dir).feed_lines), path)
+    return parse.parse_transactions(read_feed_files(spark, path)).select("line_no", *TRANSACTION_COLUMNS)
+
+
 def enrich_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     wh = new_warehouse(spark, "enrich")
@@ -298,6 +306,23 @@ def rebuild_versioned_warehouse_job(spark: SparkSession, data_dir: str) -> DataF
         src.product_changes)
 
 
+def rebuild_keyed_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return keyed.rebuild_keyed_warehouse(new_warehouse(spark, "keyed"), src.txn_feed,
+                                         src.customer_master, cleaned_products(src))
+
+
+def expire_customer_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after the names of those without a sale since the cutoff are gone."""
+    src = Sources(spark, data_dir)
+    wh = new_warehouse(spark, "expiry")
+    warehouse.load_staging_masters(wh, src.customer_master, src.product_master)
+    warehouse.append_enriched(wh, enriched_sales(src), "txn_feed")
+    # Checks would leave a staged copy of the names beside the warehouse.
+    warehouse.rebuild_warehouse(wh, strict=False, with_checks=False)
+    return expiry.expire_customer_data(wh, DEFAULT_CUTOFF)
+
+
 def recover_unmatched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return history.recover_unmatched_sales(

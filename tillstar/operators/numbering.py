@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import ensure_checkpoint_dir
+
 DEFAULT_RANGE_WIDTH = 1 << 16
 
 
@@ -32,3 +34,26 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str,
     return (local.join(offsets, "_range")
             .withColumn(out_col, (F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_range", "_pos", "_offset"))
+
+
+def number_in_groups(df: DataFrame, groups: list[str], order: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col`` = 1, 2, 3 ... within rows equal in ``groups``, in ascending
+    order of ``order``. Rows equal in both are numbered in any order.
+
+    Rows are cut into sorted ranges, so that a large group is spread over many tasks.
+    Each range numbers its part of a group; few groups lie in several ranges, and only
+    those are shifted by the sizes of their parts before. The ranges are checkpointed,
+    since they are drawn from a sample and must be the same for all steps.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*groups, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    local = ranged.withColumn(
+        out_col, F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_size"))
+              .select(*groups, "_range", F.sum("_size").over(before).alias("_shift"))
+              .where("_shift > 0"))
+    return (local.join(shifts, [*groups, "_range"], "left")
+            .withColumn(out_col, (F.col(out_col) + F.coalesce("_shift", F.lit(0))).cast("int"))
+            .select(*df.columns, out_col))
