@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 
 WORD_GAP = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
+#: Label, key phrase and words of each notice.
+Notices = tuple[tuple[str, str, str], ...]
+
 #: Phrases that name a licence outright, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Standard notices: label, key phrase, words of the notice.
+#: Standard notices: label, key phrase, words of the notice. The key phrase is part of the notice.
 NOTICES = (
     ("mit", "the mit license", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge",
+    ("mit", "free of charge to any person obtaining",
      "permission is hereby granted free of charge to any person obtaining a copy of this "
      "software and associated documentation files"),
     ("apache", "the apache license", "licensed under the apache license version 2 0"),
@@ -53,6 +56,18 @@ NOTICES = (
     ("cc-by", "creative commons attribution 4 0",
      "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc0", "cc0 1 0 universal", "dedicated to the public domain under cc0 1 0 universal"),
+    ("isc", "permission to use copy modify and or distribute this software",
+     "permission to use copy modify and or distribute this software for any purpose with or "
+     "without fee is hereby granted"),
+    ("unlicense", "free and unencumbered software",
+     "this is free and unencumbered software released into the public domain"),
+    ("epl", "the eclipse public license",
+     "made available under the terms of the eclipse public license"),
+    ("artistic", "the artistic license", "under the terms of the artistic license"),
+    ("boost", "the boost software license", "distributed under the boost software license version 1 0"),
+    ("boost", "free of charge to any person or organization obtaining",
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of "
+     "the software and accompanying documentation covered by this license"),
 )
 #: Rare words of a notice that are indexed.
 RARE_WORDS = 3
@@ -73,22 +88,23 @@ def split_words(docs: DataFrame, text_col: str) -> DataFrame:
         " - int(size(cut) > 1 AND cut[size(cut) - 1] = '')))")).drop("cut")
 
 
-def word_frequencies(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+def word_frequencies(docs: DataFrame, text_col: str = "text",
+                     notices: Notices = NOTICES) -> dict[str, int]:
     """For each word of the notices, how many texts contain it."""
-    vocabulary = sorted({word for *_, notice in NOTICES for word in notice.split()})
+    vocabulary = sorted({word for *_, notice in notices for word in notice.split()})
     counts = (split_words(docs.select(text_col), text_col)
               .select(F.explode(F.expr(f"array_intersect(words, {_texts(vocabulary)})")).alias("w"))
               .groupBy("w").count())
     return dict.fromkeys(vocabulary, 0) | {r["w"]: r["count"] for r in counts.collect()}
 
 
-def positional_index(frequencies: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
+def positional_index(frequencies: dict[str, int], notices: Notices = NOTICES) -> dict[str, list[tuple[int, int]]]:
     """Notice number and place in the notice of each notice's rarest words.
 
     Words that no document contains come last, since they can find nothing.
     """
     index: dict[str, list[tuple[int, int]]] = {}
-    for number, (_, _, notice) in enumerate(NOTICES):
+    for number, (_, _, notice) in enumerate(notices):
         words = notice.split()
         idf = {word: -math.log(frequencies.get(word) or math.inf) for word in words}
         places = sorted(range(len(words)), key=lambda p: (-idf[words[p]], p))[:RARE_WORDS]
@@ -98,15 +114,19 @@ def positional_index(frequencies: dict[str, int]) -> dict[str, list[tuple[int, i
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  frequencies: dict[str, int] | None = None) -> DataFrame:
-    """Named licences, labels of recognised notices and a score, per document."""
-    index = positional_index(frequencies or word_frequencies(docs, text_col))
+                  frequencies: dict[str, int] | None = None, notices: Notices = NOTICES) -> DataFrame:
+    """Named licences, labels of recognised notices and a score, per document.
+
+    ``notices`` can be extended or replaced; its words are lower-case and separated by
+    one blank, and a text is matched by them as they stand.
+    """
+    index = positional_index(frequencies or word_frequencies(docs, text_col, notices), notices)
     postings = "map(" + ", ".join(
         f"'{word}', array(" + ", ".join(f"struct({n} AS notice, {p} AS place)" for n, p in found)
         + ")" for word, found in index.items()) + ")"
-    notices = "array(" + ", ".join(
+    known = "array(" + ", ".join(
         f"struct('{label}' AS label, {_texts(notice.split())} AS words, {_texts(key.split())} AS key, "
-        f"{notice.split(key)[0].count(' ')} AS key_place)" for label, key, notice in NOTICES) + ")"
+        f"{notice.split(key)[0].count(' ')} AS key_place)" for label, key, notice in notices) + ")"
     phrases = "array(" + ", ".join(
         f"struct('{label}' AS label, {_texts(phrase.split())} AS words)"
         for phrase, label in PHRASES.items()) + ")"
@@ -131,7 +151,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.select("id", "words", "named", F.expr(
         "array_distinct(filter(votes, (v, k) -> v = get(votes, k + 1)))").alias("starts"))
     rows = rows.select("id", "words", "named", F.expr(
-        f"""filter(transform(starts, s -> struct(s.start AS start, {notices}[s.notice] AS notice)),
+        f"""filter(transform(starts, s -> struct(s.start AS start, {known}[s.notice] AS notice)),
               s -> s.start + s.notice.key_place >= 0 AND
                 slice(words, greatest(1, s.start + s.notice.key_place + 1), size(s.notice.key))
                   = s.notice.key)""").alias("found"))
