@@ -16,7 +16,7 @@ from tillstar.operators.numbering import number_in_order
 from tillstar.operators.parse import classify_feed_lines
 from tillstar.schemas import FEED_LINES, PRODUCTS, RAW_PRODUCTS
 from tillstar.sources.delimited import read_master_csv, write_master_csv
-from tillstar.sources.feed_files import read_feed_files
+from tillstar.sources.feed_files import read_feed_files, split_file_lines
 
 TS = "2019-03-04 05:06:07"
 
@@ -194,3 +194,15 @@ def test_supplier_components_match_union_find(spark, sf0001):
            for r in supplier_entity_components(raw).collect()}
     assert got == expected
     assert got["chain a"] == (101, 2, 3)
+
+
+def test_whole_files_are_split_once(spark):
+    texts = {"a": "", "b": "\n", "c": "x", "d": "x\n", "e": "x\n\n", "f": "\nx\r\ny"}
+    files = spark.createDataFrame([(f"file:/in/{name}", text) for name, text in texts.items()],
+                                  "path string, value string")
+    lines = split_file_lines(files, "/in")
+    assert sorted(map(tuple, lines.collect())) == [
+        ("b", 1, ""), ("c", 1, "x"), ("d", 1, "x"), ("e", 1, "x"), ("e", 2, ""),
+        ("f", 1, ""), ("f", 2, "x\r"), ("f", 3, "y")]
+    # Splitting a file again for each of its lines takes a time that grows with their square.
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
