@@ -11,6 +11,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillstar import jobs
 from tillstar.operators.enrich import enrich_transactions
@@ -154,3 +155,15 @@ def test_a_failed_expiry_is_completed_by_the_next_run(shop, monkeypatch, failing
     assert names(expiry.expire_customer_data(shop, day(4))) == {1: "Ada", 2: None, 3: None, 4: None}
     assert stored_names(shop) == {"Ada"}
     assert staged_enriched(shop).count() == 3
+
+
+def test_rows_of_a_large_load_stay_where_they_are(spark):
+    rows = spark.range(100).select("id", F.when(F.col("id") < 90, "large").otherwise("small").alias("load_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = expiry.rows_of_same_partitions(rows, rows.where("id = 5"), ["load_id"])
+        assert found.count() == 90
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

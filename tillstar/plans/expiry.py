@@ -42,6 +42,15 @@ def _record(wh: Warehouse, tables: list[str], step: str) -> None:
     wh.write(wh.spark.createDataFrame(rows, "table_name string, step string").coalesce(1), EXPIRIES, mode="append")
 
 
+def rows_of_same_partitions(rows: DataFrame, some: DataFrame, parts: list[str]) -> DataFrame:
+    """The rows in partitions of which ``some`` rows are.
+
+    The partitions, one for each load, are sent to the rows. If the rows were dealt out by
+    partition, those of a large load would meet in one task.
+    """
+    return rows.join(F.broadcast(some.select(*parts).distinct()), parts, "left_semi")
+
+
 def stage_cleared_rows(wh: Warehouse, table: str, kept: DataFrame) -> bool:
     """Write the rows of ``table`` without the personal data of customers not in ``kept``.
 
@@ -54,7 +63,7 @@ def stage_cleared_rows(wh: Warehouse, table: str, kept: DataFrame) -> bool:
     if stale.isEmpty():
         return False
     if parts := wh.partition_columns(table):
-        rows = rows.join(stale.select(*parts).distinct(), parts, "left_semi")
+        rows = rows_of_same_partitions(rows, stale, parts)
 
     def clear(column: str) -> Column:
         return F.when(F.col("_kept"), F.col(column)).alias(column) if column in PERSONAL else F.col(column)
