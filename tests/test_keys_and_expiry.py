@@ -167,3 +167,10 @@ def test_rows_of_a_large_load_stay_where_they_are(spark):
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_keyed_dimensions_do_not_join_the_masters_again(spark):
+    customers = spark.createDataFrame([(1, "Ada", "F")], CUSTOMERS)
+    star = keyed.keyed_star(spark.createDataFrame([], TXN_FEED), customers, products(spark))
+    for name in ("dim_product", "dim_customer", "dim_store", "dim_supplier", "dim_date"):
+        assert "Join" not in star.tables()[name]._jdf.queryExecution().analyzed().toString()

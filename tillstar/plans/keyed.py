@@ -16,7 +16,7 @@ from tillstar.functions.calendar import clock_columns
 from tillstar.operators.enrich import enrich_transactions
 from tillstar.operators.numbering import number_in_groups
 from tillstar.operators.star import Star, build_star, fact_sales
-from tillstar.plans.warehouse import WarehouseCheckError, run_together, stage_star
+from tillstar.plans.warehouse import WarehouseCheckError, run_together, stage_star, staged_rows
 from tillstar.schemas import FACT_COLUMNS
 from tillstar.sources.catalog import Warehouse
 
@@ -39,8 +39,11 @@ def keyed_star(txns: DataFrame, customers: DataFrame, products: DataFrame) -> St
 
     A store with several names has the first of them by code points. Rows without an
     id are in no dimension; a sale without a store stays.
+
+    The enriched sales are written to the scratch folder once, since every table reads
+    them: finding the rows sent again and joining the masters moves all sales.
     """
-    enriched = enrich_transactions(txns.distinct(), customers, products)
+    enriched = staged_rows(enrich_transactions(txns.distinct(), customers, products), "keyed_sales")
     orders = number_in_groups(enriched.select("order_id", *ORDER_PARTS).distinct(),
                               ["order_id"], ORDER_PARTS, "order_no")
     sales = enriched.join(orders, ["order_id", *ORDER_PARTS])
