@@ -14,6 +14,7 @@ import pytest
 
 from tillstar import jobs
 from tillstar.operators.parse import parse_transactions, repair_rejected_lines
+from tillstar.operators import recommend
 from tillstar.operators.recommend import foretold_purchases, recommend_products
 from tillstar.plans import upkeep
 from tillstar.plans.warehouse import MERGES, append_enriched, staged_enriched
@@ -159,6 +160,15 @@ def test_recommendations_equal_brute_force(spark, k, prior):
     assert not recommend_products(fact.limit(0)).count()
 
 
+@pytest.mark.parametrize("places", [1, 4, 12])
+def test_recommendations_do_not_depend_on_the_places_sent(spark, monkeypatch, places):
+    rows = [(n % 9, n * n % 23, n * n % 23 % 3) for n in range(150)]
+    fact = spark.createDataFrame(rows, "customer_id long, product_id long, store_id long")
+    whole = recommend_products(fact, 3, 5.0).collect()
+    monkeypatch.setattr(recommend, "FIRST_PLACES", places)
+    assert sorted(recommend_products(fact, 3, 5.0).collect()) == sorted(whole)
+
+
 def test_recommendations_foretell_as_well_as_popularity(spark, data_root):
     star = jobs.built_star(spark, os.path.join(data_root, "sf0.01"))
     found = foretold_purchases(star.fact, star.dim_date).first()

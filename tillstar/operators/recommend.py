@@ -12,11 +12,16 @@ customer lacks stand among the first ``k + bought`` of the list of all products
 or of the list of a store where the customer has bought, with ``bought`` the number of
 products of that list that the customer has. The candidates of all customers together
 are as many as their purchases plus ``k`` for each store and customer.
+
+The first places of all lists, which nearly all candidates come from, are sent to the
+customers. Of these candidates only those are passed on that may be among the best
+``k``: the list of all products holds ``k`` that the customer lacks, none of which
+scores below the sales of the last one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.aggregates import top_k_per_group
@@ -24,6 +29,8 @@ from tillstar.operators.aggregates import top_k_per_group
 #: Purchases of an average customer that a customer's own are weighed against.
 PRIOR_PURCHASES = 100.0
 ALL_STORES = "all"
+#: Places of each list that are sent to all tasks; further ones are joined by a shuffle.
+FIRST_PLACES = 100
 
 
 def _with_lists(rows: DataFrame) -> DataFrame:
@@ -65,13 +72,28 @@ def recommend_products(fact: DataFrame, k: int = 10, prior: float = PRIOR_PURCHA
     owned = (_with_lists(bought.drop("store_id").join(products.select("product_id", "store_id"), "product_id"))
              .groupBy("customer_id", "list")
              .agg(F.count(F.lit(1)).alias("bought"), F.sum("sales").alias("purchases")))
-    wanted = owned.select("customer_id", "list", "purchases", F.explode(
-        F.sequence(F.lit(1), F.col("bought") + k)).alias("place"))
+    lists = product_lists(products)
+    first = F.broadcast(lists.where(F.col("place") <= FIRST_PLACES))
+    last = F.when(F.col("list") == ALL_STORES, F.col("bought") + k)
+    owned = (owned.withColumn("_last", F.max(last).over(Window.partitionBy("customer_id")))
+             .join(F.broadcast(lists.where((F.col("list") == ALL_STORES) & (F.col("place") <= FIRST_PLACES))
+                               .select(F.col("place").alias("_last"), F.col("sales").alias("_least"))),
+                   "_last", "left"))
+
+    def wanted(start: int, end: Column) -> DataFrame:
+        return owned.where(F.col("bought") + k >= start).select(
+            "customer_id", "list", "purchases", "_least",
+            F.explode(F.sequence(F.lit(start).cast("long"), end)).alias("place"))
+
+    until = F.col("bought") + k
+    placed = (wanted(1, F.least(until, F.lit(FIRST_PLACES))).join(first, ["list", "place"])
+              .unionByName(wanted(FIRST_PLACES + 1, until)
+                           .join(lists.where(F.col("place") > FIRST_PLACES), ["list", "place"])))
     liking = F.when(F.col("list") == ALL_STORES, 0.0).otherwise(
         F.col("purchases") * total / (F.lit(float(prior)) * F.col("list_sales")))
-    candidates = (wanted.join(product_lists(products), ["list", "place"])
-                  .groupBy("customer_id", "product_id")
-                  .agg(F.max(F.col("sales") * (1 + liking)).alias("score"))
+    candidates = (placed.withColumn("score", F.col("sales") * (1 + liking))
+                  .where(F.col("score") >= F.coalesce("_least", F.lit(0)))
+                  .groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
                   .join(bought, ["customer_id", "product_id"], "left_anti"))
     return top_k_per_group(candidates, ["customer_id"], "score", k, ["product_id"]).select(
         "customer_id", "rank", "product_id")
