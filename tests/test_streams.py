@@ -226,3 +226,21 @@ def test_feed_stream_without_rejects(spark, tmp_dir):
     drain(enrich_streams.stream_enrich_feed(spark, folder, customers, products, wh,
                                             os.path.join(tmp_dir, "cp")))
     assert wh.table("enriched_sales").count() == 1 and wh.table("feed_rejects").count() == 0
+
+
+def test_lines_of_one_feed_file_are_dealt_out(spark, tmp_dir):
+    # A made-up feed file whose lines all lack fields.
+    folder = os.path.join(tmp_dir, "feed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as file:
+        file.write("header\n" + "".join(f"{n},faulty\n" for n in range(2, 302)))
+    wh = new_wh(spark, tmp_dir, "dealt")
+    customers = spark.createDataFrame([(1, "Ada", "Female")], CUSTOMERS)
+    products = spark.createDataFrame([(10, "Kettle", None, 1, "Acme", 1, "North")], PRODUCTS)
+    drain(enrich_streams.stream_enrich_feed(spark, folder, customers, products, wh,
+                                            os.path.join(tmp_dir, "cp")))
+    rejects = wh.table("feed_rejects")
+    assert sorted((r.line_no, r.line) for r in rejects.collect()) == [
+        (n, f"{n},faulty") for n in range(2, 302)]
+    # Every task writes a file of its own.
+    assert rejects.select(F.input_file_name()).distinct().count() > 1
