@@ -244,3 +244,32 @@ def test_lines_of_one_feed_file_are_dealt_out(spark, tmp_dir):
         (n, f"{n},faulty") for n in range(2, 302)]
     # Every task writes a file of its own.
     assert rejects.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_sales_of_one_hot_product_are_dealt_out(spark, tmp_dir):
+    # Made-up sales of one product to one customer; all but the first come too late.
+    folder, cp = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "cp")
+    wh = new_wh(spark, tmp_dir, "hot")
+    customers = spark.createDataFrame([(1, "Ada", "Female")], CUSTOMERS)
+    products = spark.createDataFrame([(10, "Kettle", None, 1, "Acme", 1, "North")], PRODUCTS)
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        for day, sales in (("2020-01-09", 1), ("2020-01-01", 20_000)):
+            at = F.lit(f"{day} 10:00:00").cast("timestamp_ntz")
+            spark.range(0, sales, 1, 1).select(
+                F.col("id").alias("order_id"), at.alias("order_ts"), F.lit(10).cast("long").alias("product_id"),
+                F.lit(1).alias("quantity"), F.lit(1).cast("long").alias("customer_id"),
+                F.col("id").alias("time_id"), at.alias("received_at")).write.mode("append").parquet(folder)
+            drain(live_reports.stream_hourly_store_revenue(spark, folder, customers, products, wh, cp))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    late = wh.table("late_store_sales")
+    assert late.select("order_id").distinct().count() == late.count() == 20_000
+    # Every task writes a file of its own.
+    assert late.select(F.input_file_name()).distinct().count() > 1

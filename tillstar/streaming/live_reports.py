@@ -36,6 +36,15 @@ def _enriched_stream(spark: SparkSession, source_folder: str, customers: DataFra
                                cust, prod)
 
 
+def _dealt_out(sales: DataFrame) -> DataFrame:
+    """The same sales in partitions of a bounded size, for batches that are kept.
+
+    The joins with the masters leave all sales of a hot product or customer in one
+    partition, which would grow with the batch.
+    """
+    return sales.hint("rebalance")
+
+
 def stream_store_quarterly_sales(spark: SparkSession, source_folder: str,
                                  customers: DataFrame, products: DataFrame, wh: Warehouse,
                                  checkpoint: str, table: str = "store_quarterly_totals",
@@ -163,7 +172,7 @@ def stream_hourly_store_revenue(spark: SparkSession, source_folder: str,
                            "batch_id", batch_id)
         batch.unpersist()
 
-    return (sales.writeStream.foreachBatch(publish)
+    return (_dealt_out(sales).writeStream.foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
